@@ -1,0 +1,78 @@
+"""Per-partition scan of range-sorted rows, run inside tasks through ``mapInPandas``.
+
+The module is shipped to Python workers by value, so jobs run even where the package
+is importable only on the driver.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext, cloudpickle
+
+
+def _same_key(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """Element-wise equality where null equals null."""
+    an, bn = a.isna().to_numpy(), b.isna().to_numpy()
+    eq = (a.to_numpy(dtype=object) == b.to_numpy(dtype=object)) & ~an & ~bn
+    return eq | (an & bn)
+
+
+def segment_scan(by: list[str], values: list[str]):
+    """Per-partition scan: local row number and running sums within each group segment."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        carry_key: tuple | None = None
+        carry_seq = 0
+        carry_sum = {v: 0.0 for v in values}
+        carry_cnt = {v: 0 for v in values}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            starts = np.zeros(n, dtype=bool)
+            starts[0] = True
+            if n > 1:
+                same = np.ones(n - 1, dtype=bool)
+                for c in by:
+                    col = pdf[c]
+                    same &= _same_key(col.iloc[1:].reset_index(drop=True), col.iloc[:-1].reset_index(drop=True))
+                starts[1:] = ~same
+            continues = False
+            if carry_key is not None:
+                first = tuple(pdf[c].iloc[0] for c in by)
+                continues = all(
+                    (pd.isna(x) and pd.isna(y)) or (not pd.isna(x) and not pd.isna(y) and x == y)
+                    for x, y in zip(first, carry_key)
+                )
+            gid = np.cumsum(starts)
+            in_first = gid == 1
+            seq = pd.Series(np.ones(n, dtype=np.int64)).groupby(gid).cumsum().to_numpy()
+            if continues:
+                seq = seq + np.where(in_first, carry_seq, 0)
+            out = pdf.copy()
+            out["_part"] = np.int32(part)
+            out["_seq"] = seq.astype(np.int64)
+            for v in values:
+                vals = pd.to_numeric(pdf[v], errors="coerce").astype("float64")
+                run_sum = vals.fillna(0.0).groupby(gid).cumsum().to_numpy()
+                run_cnt = vals.notna().astype(np.int64).groupby(gid).cumsum().to_numpy()
+                if continues:
+                    run_sum = run_sum + np.where(in_first, carry_sum[v], 0.0)
+                    run_cnt = run_cnt + np.where(in_first, carry_cnt[v], 0)
+                out[f"_run_sum_{v}"] = run_sum
+                out[f"_run_cnt_{v}"] = run_cnt.astype(np.int64)
+                carry_sum[v] = float(run_sum[-1])
+                carry_cnt[v] = int(run_cnt[-1])
+            carry_key = tuple(pdf[c].iloc[-1] for c in by)
+            carry_seq = int(seq[-1])
+            yield out
+
+    return scan
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
