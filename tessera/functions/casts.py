@@ -46,7 +46,7 @@ def lenient_number(c: str | Column, type_name: str = "double") -> Column:
     """
     text = F.trim(_col(c))
     readable = text.rlike(NUMBER_PATTERN) | text.rlike(SPECIAL_NUMBER_PATTERN)
-    return F.when(readable, text.try_cast("double").cast(type_name))
+    return F.when(readable, text.try_cast(type_name))
 
 
 def digits_to_number(c: str | Column) -> Column:

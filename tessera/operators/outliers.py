@@ -20,7 +20,7 @@ from tessera.session import materialize
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den, null when either is null or the divisor is zero."""
-    return F.when(den != 0, num.cast("double") / den)
+    return F.try_divide(num.cast("double"), den)
 
 
 def running_ratio_outliers(
@@ -41,7 +41,7 @@ def running_ratio_outliers(
     daily = df.groupBy(key, date).agg(F.sum(value).alias("_s"), F.count(value).alias("_c"))
     upto = Window.partitionBy(key).orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = daily.select(
-        key, date, (F.sum("_s").over(upto) / F.sum("_c").over(upto)).alias(mean_col)
+        key, date, F.try_divide(F.sum("_s").over(upto), F.sum("_c").over(upto)).alias(mean_col)
     )
     running = broadcast_if_small(materialize(running, "running-mean"))
     joined = null_safe_join(df, running, [key, date], null_safe=[key])
