@@ -57,6 +57,11 @@ CLEAN_TRIP_COLUMNS = [
     "dayofweek",
     "week_day_full",
 ]
+CLEAN_TRIP_SCHEMA = (
+    "vendorid string, passenger_count string, trip_distance double, pickup_longitude double, "
+    "pickup_latitude double, dropoff_longitude double, dropoff_latitude double, tip_amount string, "
+    "total_amount string, hourd int, minuted int, secondd int, dayofweek int, week_day_full string"
+)
 DOCUMENT_COLUMNS = ["msg_offset", "arrived_at", "raw", "doc"]
 
 
