@@ -52,9 +52,9 @@ def replay_reviews(
     return run(topic.sink(encode_json(reviews, REVIEW_COLUMNS), checkpoint), every)
 
 
-def sentiment_updates(spark: SparkSession, review_topic: FolderTopic) -> DataFrame:
+def sentiment_updates(spark: SparkSession, review_topic: FolderTopic, files_per_trigger: int | None = None) -> DataFrame:
     """Running per-app sentiment counts over the review topic (a stateful aggregation)."""
-    reviews = decode_json(review_topic.stream(spark), REVIEW_SCHEMA)
+    reviews = decode_json(review_topic.stream(spark, files_per_trigger), REVIEW_SCHEMA)
     return sentiment_counts(reviews)
 
 
@@ -65,6 +65,7 @@ def sentiment_stream(
     sentiment_topic: FolderTopic,
     checkpoint: str,
     every: str | None = AVAILABLE_NOW,
+    files_per_trigger: int | None = None,
 ):
     """Emit each trigger's updated apps, joined to the catalog, to the sentiment topic.
 
@@ -76,7 +77,8 @@ def sentiment_stream(
     def write_batch(updated: DataFrame, batch_id: int) -> None:
         sentiment_topic.write_batch(encode_json(join_catalog(updated, apps), SENTIMENT_COLUMNS), batch_id)
 
-    return run(for_each_batch(sentiment_updates(spark, review_topic), write_batch, checkpoint, "update"), every)
+    updates = sentiment_updates(spark, review_topic, files_per_trigger)
+    return run(for_each_batch(updates, write_batch, checkpoint, "update"), every)
 
 
 def archive_sentiment(
@@ -119,7 +121,8 @@ def sentiment_topic_job(spark: SparkSession, data_dir: str, out: str | None = No
     review_topic = _replayed(spark, data_dir, root, rows_per_file, files_per_trigger)
     apps = materialize(clean_apps(read_table(spark, data_dir, "apps_raw")), "apps")
     sentiment_topic = FolderTopic(f"{root}/sentiment-topic")
-    sentiment_stream(spark, review_topic, apps, sentiment_topic, f"{root}/_checkpoints/sentiment")
+    sentiment_stream(spark, review_topic, apps, sentiment_topic, f"{root}/_checkpoints/sentiment",
+                     files_per_trigger=files_per_trigger)
     return root, sentiment_topic
 
 

@@ -1,8 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
-
 from tessera.functions.casts import digits_to_number, integer_part, lenient_number
 
 INTEGER_CASES = [
@@ -53,4 +51,3 @@ def test_typing_stays_native(spark):
     df = spark.createDataFrame([("1",)], "s string").select(integer_part("s"), lenient_number("s"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -1,6 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
-
 from tessera.functions.text import capitalize_first, cleaned_words, contains_all, space_pieces, whitespace_tokens
 from tessera.plans import text, text_sql
 from tests.support import assert_matches_sql
@@ -94,4 +92,3 @@ def test_text_jobs_match_reference_sql(spark, tables_root, folder, name):
     path = f"{tables_root}/{folder}"
     got = assert_matches_sql(getattr(text, f"{name}_job")(spark, path), getattr(text_sql, name.upper() + "_SQL"), path)
     assert got
-    assert F is not None
