@@ -117,11 +117,17 @@ def date_flights(matched: DataFrame, start: str = YEAR_START, end: str = YEAR_EN
     return impute_dates(matched, start, end)
 
 
-def dated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated flights of a data folder, materialised once for the analytics that follow."""
+def dated_flights(spark: SparkSession, data_dir: str, reused: bool = True) -> DataFrame:
+    """The dated flights of a data folder.
+
+    With ``reused`` (for analytics that read the flights more than once, such as a
+    summary joined back to every row) the stage is written once to the shared work
+    folder; single-pass analytics read it straight from the raw extracts.
+    """
     flights, flights_raw = typed_extracts(spark, data_dir)
     matched = matched_rows(reconcile(flights, flights_raw, EXTRACT_LABELS))
-    return materialize(date_flights(matched), "dated-flights")
+    dated = date_flights(matched)
+    return materialize(dated, "dated-flights") if reused else dated
 
 
 def impute_flight_dates_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -213,21 +219,21 @@ def _airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_departures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten airports with the most departures among dated flights."""
-    return top_airports(dated_flights(spark, data_dir), _airports(spark, data_dir), "origin_airport_id", "number_of_departures")
+    return top_airports(dated_flights(spark, data_dir, reused=False), _airports(spark, data_dir), "origin_airport_id", "number_of_departures")
 
 
 def top_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten airports with the most arrivals among dated flights."""
-    return top_airports(dated_flights(spark, data_dir), _airports(spark, data_dir), "dest_airport_id", "number_of_arrivals")
+    return top_airports(dated_flights(spark, data_dir, reused=False), _airports(spark, data_dir), "dest_airport_id", "number_of_arrivals")
 
 
 def top_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most flown directed routes among dated flights, by airport names."""
-    return top_routes(dated_flights(spark, data_dir), _airports(spark, data_dir))
+    return top_routes(dated_flights(spark, data_dir, reused=False), _airports(spark, data_dir))
 
 
 def delay_by_carrier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delay_by_carrier(dated_flights(spark, data_dir))
+    return delay_by_carrier(dated_flights(spark, data_dir, reused=False))
 
 
 def running_ratio_outliers_job(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
@@ -250,12 +256,12 @@ def overall_ratio_outliers_job(spark: SparkSession, data_dir: str, threshold: fl
 
 def window_change_outliers_job(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Carrier 10-day sliding windows whose total delay moved over ``threshold`` from the last one."""
-    return window_change_outliers(dated_flights(spark, data_dir), threshold=threshold)
+    return window_change_outliers(dated_flights(spark, data_dir, reused=False), threshold=threshold)
 
 
 def daily_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of consecutive flying days per carrier and route, longest first."""
-    return daily_streaks(dated_flights(spark, data_dir))
+    return daily_streaks(dated_flights(spark, data_dir, reused=False))
 
 
 def delay_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,5 +276,23 @@ def carrier_delay_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return carrier_delay_stats(dated_flights(spark, data_dir))
 
 
+def unmatched_by_carrier(reconciled: DataFrame) -> DataFrame:
+    """Per extract and carrier, how many distinct rows only that extract holds.
+
+    A quick drift monitor for two extracts of the same log: a carrier whose one-sided
+    count jumps points at a feed problem.
+    """
+    return (
+        unmatched_rows(reconciled)
+        .groupBy("source_of_data", "Carrier")
+        .agg(F.count("*").alias("num_of_rows"))
+    )
+
+
+def unmatched_by_carrier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    flights, flights_raw = typed_extracts(spark, data_dir)
+    return unmatched_by_carrier(reconcile(flights, flights_raw, EXTRACT_LABELS))
+
+
 def capitalize_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return capitalize_cities(_airports(spark, data_dir))

@@ -189,3 +189,8 @@ CAPITALIZE_CITIES_SQL = f"""
 SELECT airport_id, city, upper(left(city, 1)) || substr(city, 2) AS city_capitalized
 FROM ({TYPED_AIRPORTS_SQL})
 """
+
+UNMATCHED_BY_CARRIER_SQL = f"""
+SELECT source_of_data, Carrier, count(*) AS num_of_rows FROM ({RECONCILED_FLIGHTS_SQL})
+WHERE source_of_data IS NOT NULL GROUP BY source_of_data, Carrier
+"""
