@@ -2,7 +2,7 @@
 
 from tessera.functions.casts import digits_to_number, integer_part, lenient_number
 from tessera.functions.dates import date_spine, midnight_utc, time_parts, weekday_name, weekday_number
-from tessera.functions.messages import decode_json, encode_json, json_text_map, random_int
+from tessera.functions.messages import decode_json, encode_json, json_text_map, project_once, random_int
 from tessera.functions.text import (
     capitalize_first,
     cleaned_words,
@@ -27,6 +27,7 @@ __all__ = [
     "lenient_number",
     "letters_only",
     "midnight_utc",
+    "project_once",
     "random_int",
     "space_pieces",
     "time_parts",

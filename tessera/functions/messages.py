@@ -13,16 +13,25 @@ def encode_json(df: DataFrame, cols: list[str] | None = None, name: str = "value
     return df.select(F.to_json(F.struct(*[F.col(c) for c in chosen])).alias(name))
 
 
+def project_once(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """Project ``cols`` so that each expression is evaluated exactly once per row.
+
+    A filter on a parsed field would otherwise be pushed below the projection and the
+    optimizer would re-parse the message once per field it references. Producing the
+    columns from a one-element ``inline`` keeps later filters above the parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def decode_json(df: DataFrame, schema: StructType | str, source: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """Parse a JSON column and flatten it.
+    """Parse a JSON column (once per row) and flatten it.
 
     Unknown fields are ignored, a missing or mismatched field is null and a malformed
     message gives all nulls. ``keep`` names source columns carried alongside.
     """
     carried = [F.col(c) for c in (keep or [])]
-    return df.select(*carried, F.from_json(F.col(source), schema).alias("_msg")).select(
-        *[c for c in (keep or [])], "_msg.*"
-    )
+    parsed = project_once(df, [*carried, F.from_json(F.col(source), schema).alias("_msg")])
+    return parsed.select(*[c for c in (keep or [])], "_msg.*")
 
 
 def json_text_map(c: str | Column) -> Column:

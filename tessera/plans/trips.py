@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.casts import lenient_number
 from tessera.functions.dates import time_parts, weekday_name
-from tessera.functions.messages import json_text_map
+from tessera.functions.messages import json_text_map, project_once
 from tessera.sources.files import read_table
 
 # The fields of a trip message, in source order; every value is text.
@@ -67,7 +67,7 @@ DOCUMENT_COLUMNS = ["msg_offset", "arrived_at", "raw", "doc"]
 
 def decode_trips(messages: DataFrame) -> DataFrame:
     """The 20 text fields of each message; malformed messages give all nulls."""
-    return messages.select(F.from_json("value", TRIP_SCHEMA).alias("_t")).select("_t.*")
+    return project_once(messages, [F.from_json("value", TRIP_SCHEMA).alias("_t")]).select("_t.*")
 
 
 def clean_trips(messages: DataFrame) -> DataFrame:
@@ -108,7 +108,9 @@ def trip_documents(messages: DataFrame) -> DataFrame:
 
     No id is derived from the content, so repeated messages stay separate documents.
     """
-    return messages.select("msg_offset", "arrived_at", F.col("value").alias("raw"), json_text_map("value").alias("doc"))
+    return project_once(
+        messages, [F.col("msg_offset"), F.col("arrived_at"), F.col("value").alias("raw"), json_text_map("value").alias("doc")]
+    )
 
 
 def term_filter(docs: DataFrame, terms: dict[str, str], size: int = 10, order: str = "msg_offset") -> DataFrame:

@@ -45,3 +45,12 @@ def test_text_and_trip_jobs_stay_native(spark, tables_root):
 def test_top_k_does_not_sort_everything(spark, tables_root):
     plan = _plan(text.top_words_job(spark, f"{tables_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_messages_are_parsed_once_per_row(spark, tables_root):
+    from tessera.plans import telemetry
+
+    plan = _plan(telemetry.detect_alerts_job(spark, f"{tables_root}/sf0.001"))
+    assert plan.count("from_json(") == 1
+    plan = _plan(trips.trip_term_filter_job(spark, f"{tables_root}/sf0.001"))
+    assert plan.count("from_json(") == 1
