@@ -48,3 +48,16 @@ def time_parts(c: str | Column) -> dict[str, Column]:
     """Hour, minute and second of a timestamp (or timestamp text)."""
     ts = _col(c)
     return {"hourd": F.hour(ts), "minuted": F.minute(ts), "secondd": F.second(ts)}
+
+
+def stamp_events(
+    df: DataFrame, key: str, at: str | None = None, time_col: str = "event_time", id_col: str = "event_id"
+) -> DataFrame:
+    """Stamp rows with an event time and an id made of the key followed by the epoch seconds.
+
+    The time is the query's current timestamp, or the fixed instant ``at`` (for
+    reproducible runs and tests).
+    """
+    stamp = F.current_timestamp() if at is None else F.to_timestamp(F.lit(at))
+    stamped = df.withColumn(time_col, stamp)
+    return stamped.withColumn(id_col, F.concat(F.col(key).cast("string"), F.unix_seconds(F.col(time_col)).cast("string")))

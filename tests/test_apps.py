@@ -105,3 +105,24 @@ def test_sentiment_stream_and_archive_equal_batch(spark, tables_root, scratch):
     assert rows_of(archived.collect()) == batch
     history = spark.read.parquet(f"{scratch}/arch/archive")
     assert history.count() > len(batch)  # several versions per app were kept
+
+
+def test_sentiment_stream_resumes_with_state(spark, tables_root, scratch):
+    """Stop after part of the reviews, publish the rest, restart: counts continue from the saved state."""
+    from tessera.functions.messages import encode_json
+    from tessera.sources.files import read_table
+    from tessera.streaming.topics import FolderTopic
+
+    path = f"{tables_root}/odd"
+    typed = apps.clean_reviews(read_table(spark, path, "reviews_raw"))
+    catalog = apps.clean_apps(read_table(spark, path, "apps_raw"))
+    first, second = typed.randomSplit([0.5, 0.5], seed=11)
+    review_topic, sentiment_topic = FolderTopic(f"{scratch}/reviews"), FolderTopic(f"{scratch}/sentiment")
+    review_topic.publish(encode_json(first, apps.REVIEW_COLUMNS))
+    review_streams.sentiment_stream(spark, review_topic, catalog, sentiment_topic, f"{scratch}/ckpt")
+    review_topic.publish(encode_json(second, apps.REVIEW_COLUMNS))
+    review_streams.sentiment_stream(spark, review_topic, catalog, sentiment_topic, f"{scratch}/ckpt")
+    from tessera.functions.messages import decode_json
+
+    history = decode_json(sentiment_topic.read(spark), review_streams.SENTIMENT_SCHEMA)
+    assert rows_of(apps.latest_versions(history).collect()) == rows_of(apps.sentiment_by_app(typed, catalog).collect())
