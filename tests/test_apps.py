@@ -9,6 +9,7 @@ REVIEWS_RAW = "App string, Translated_Review string, Sentiment string, Sentiment
 
 
 def test_clean_apps_edge_rows(spark):
+    # Made-up catalog rows for the test: currency, 'M' suffixes, unknown ratings, repeats.
     raw = spark.createDataFrame(
         [
             ("A", "TOOLS", "4.3", "3.0M", "19M", "10,000+", "$4.99", "Teen", "Tools", "1.0"),

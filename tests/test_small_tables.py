@@ -4,6 +4,7 @@ RAW_VISITS = "id int, `day.of.week` string, `num.of.guests` int, hour string, ta
 
 
 def _visits(spark):
+    """Made-up visits for the tests: nulls and a repeated row included."""
     raw = spark.createDataFrame(
         [(1, "Monday", 2, "noon", 3, True), (2, "Monday", 4, "night", 3, False), (3, "Tuesday", None, "noon", 5, True),
          (4, None, 1, "evening", None, True), (5, "Monday", 3, "noon", 5, None), (5, "Monday", 3, "noon", 5, None)],

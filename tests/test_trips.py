@@ -12,6 +12,7 @@ MESSAGES = "msg_offset bigint, arrived_at timestamp, value string"
 
 
 def _trip(**fields):
+    """A made-up trip message for the tests; keyword arguments replace fields (``...`` drops one)."""
     base = {f: "1" for f in trips.TRIP_FIELDS}
     base.update(lpep_pickup_datetime="2026-03-05T14:02:11.000", trip_distance="2.5", fare_amount="10", tip_amount="1",
                 passenger_count="1", vendorid="2", payment_type="2")
