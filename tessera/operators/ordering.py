@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.joins import broadcast_if_small
-from tessera.operators.partition_scan import segment_scan
+from tessera.operators.partition_scan import neighbour_scan, segment_scan
 from tessera.session import materialize
 
 POS = "_pos"
@@ -142,27 +142,58 @@ def neighbours(
     value: str,
     offsets: Sequence[int] = (1, 2),
     prefix: tuple[str, str] = ("lag_", "lead_"),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Attach ``value`` of the rows ``offsets`` places before (lag) and after (lead).
 
-    Positions come from ``ordered_positions``; each row then sends its value to the
-    positions that need it, and one balanced shuffle on (group, position) brings the
-    neighbours together. Missing neighbours give null.
+    The per-partition scan fills every neighbour that lies in the same partition. Only
+    rows within ``max(offsets)`` of a segment edge can have a neighbour elsewhere; those
+    edge rows (a few per partition and group) are completed from a small table of edge
+    rows keyed by global position. No full-size shuffle follows the range sort.
     """
     by = list(by)
-    pos = ordered_positions(df, by, order)
-    sends = []
-    for d in offsets:
-        sends.append(F.struct((F.col(POS) + d).alias("t"), F.lit(f"{prefix[0]}{d}").alias("k")))
-        sends.append(F.struct((F.col(POS) - d).alias("t"), F.lit(f"{prefix[1]}{d}").alias("k")))
-    sent = pos.select(*by, F.col(value).alias("_v"), F.explode(F.array(*sends)).alias("_s")).select(
-        *by, "_v", F.col("_s.t").alias("_target"), F.col("_s.k").alias("_kind")
+    offsets = list(offsets)
+    depth = max(offsets)
+    lag_names = [f"{prefix[0]}{d}" for d in offsets]
+    lead_names = [f"{prefix[1]}{d}" for d in offsets]
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
+    ranged = df.repartitionByRange(n_parts, *sort_keys).sortWithinPartitions(*sort_keys)
+    value_type = df.schema[value].dataType
+    fields = list(df.schema.fields) + [T.StructField("_part", T.IntegerType()), T.StructField("_seq", T.LongType())]
+    fields += [T.StructField(name, value_type) for name in lag_names + lead_names]
+    scanned = materialize(
+        ranged.mapInPandas(neighbour_scan(by, value, offsets, lag_names, lead_names), T.StructType(fields)),
+        "neighbour-scan",
+    )
+    segments = scanned.groupBy("_part", *by).agg(F.max("_seq").alias("_seg_rows"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    seg_offsets = materialize(
+        segments.select(
+            "_part", *[F.col(c).alias(f"_o_{c}") for c in by], "_seg_rows",
+            F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_off_rows"),
+        ),
+        "neighbour-offsets",
     )
-    names = [f"{prefix[0]}{d}" for d in offsets] + [f"{prefix[1]}{d}" for d in offsets]
-    received = sent.groupBy(*[F.col(c).alias(f"_n_{c}") for c in by], "_target").agg(
-        *[F.max(F.when(F.col("_kind") == k, F.col("_v"))).alias(k) for k in names]
+    cond = [scanned["_part"] == seg_offsets["_part"]] + [scanned[c].eqNullSafe(seg_offsets[f"_o_{c}"]) for c in by]
+    placed = scanned.join(broadcast_if_small(seg_offsets), cond, "inner").select(
+        *[scanned[c] for c in scanned.columns],
+        (F.col("_seq") + F.col("_off_rows")).alias(POS),
+        "_seg_rows",
     )
-    cond = [pos[POS] == received["_target"]] + [pos[c].eqNullSafe(received[f"_n_{c}"]) for c in by]
-    joined = pos.join(received, cond, "left")
-    ordered_names = [f"{prefix[0]}{d}" for d in offsets] + [f"{prefix[1]}{d}" for d in offsets]
-    return joined.select(*[pos[c] for c in df.columns], *[F.col(k) for k in ordered_names])
+    on_edge = (F.col("_seq") <= depth) | (F.col("_seq") > F.col("_seg_rows") - depth)
+    result_cols = list(df.columns) + lag_names + lead_names
+    inner = placed.where(~on_edge).select(*result_cols)
+    edges = materialize(placed.where(on_edge), "neighbour-edges")
+    lookup = broadcast_if_small(edges.select(*[F.col(c).alias(f"_e_{c}") for c in by], F.col(POS).alias("_e_pos"), F.col(value).alias("_e_v")))
+    fixed = edges
+    for sign, names in ((-1, lag_names), (1, lead_names)):
+        for d, name in zip(offsets, names):
+            side = lookup.select(*[F.col(f"_e_{c}").alias(f"_n_{c}") for c in by], F.col("_e_pos").alias("_n_pos"), F.col("_e_v").alias("_n_v"))
+            match = [fixed[c].eqNullSafe(side[f"_n_{c}"]) for c in by] + [side["_n_pos"] == fixed[POS] + sign * d]
+            crossing = (F.col("_seq") <= d) if sign < 0 else (F.col("_seq") > F.col("_seg_rows") - d)
+            fixed = fixed.join(side, match, "left").withColumn(
+                name, F.when(crossing, F.col("_n_v")).otherwise(F.col(name))
+            ).drop(*[f"_n_{c}" for c in by], "_n_pos", "_n_v")
+    return inner.unionByName(fixed.select(*result_cols))

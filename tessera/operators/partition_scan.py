@@ -75,4 +75,77 @@ def segment_scan(by: list[str], values: list[str]):
     return scan
 
 
+
+def _run_ids(keys: pd.DataFrame) -> np.ndarray:
+    """1-based id of each run of equal (null-safe) key rows, in row order."""
+    n = len(keys)
+    starts = np.zeros(n, dtype=bool)
+    if n:
+        starts[0] = True
+    if n > 1:
+        same = np.ones(n - 1, dtype=bool)
+        for c in keys.columns:
+            col = keys[c]
+            same &= _same_key(col.iloc[1:].reset_index(drop=True), col.iloc[:-1].reset_index(drop=True))
+        starts[1:] = ~same
+    return np.cumsum(starts)
+
+
+def neighbour_scan(by: list[str], value: str, offsets: list[int], lag_names: list[str], lead_names: list[str]):
+    """Per-partition scan: row number within each group segment, and the values ``offsets``
+    rows before and after inside the same segment (null where the neighbour lies in another
+    partition; those edge rows are completed afterwards).
+
+    Rows are emitted with a look-ahead of ``max(offsets)`` rows, so memory stays bounded by
+    one Arrow batch plus a few rows.
+    """
+    depth = max(offsets)
+
+    def emit(before: pd.DataFrame | None, buf: pd.DataFrame, n: int) -> pd.DataFrame:
+        ctx = buf if before is None else pd.concat([before, buf], ignore_index=True)
+        skip = 0 if before is None else len(before)
+        gid = pd.Series(_run_ids(ctx[by]))
+        vals = ctx[value]
+        out = buf.iloc[:n].copy()
+        for d, name in zip(offsets, lag_names):
+            lag = vals.shift(d).where(gid.shift(d) == gid)
+            out[name] = lag.iloc[skip:skip + n].to_numpy()
+        for d, name in zip(offsets, lead_names):
+            lead = vals.shift(-d).where(gid.shift(-d) == gid)
+            out[name] = lead.iloc[skip:skip + n].to_numpy()
+        return out
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        carry_key: tuple | None = None
+        carry_seq = 0
+        before: pd.DataFrame | None = None
+        buf: pd.DataFrame | None = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            gid = _run_ids(pdf[by])
+            seq = pd.Series(np.ones(len(pdf), dtype=np.int64)).groupby(gid).cumsum().to_numpy()
+            if carry_key is not None:
+                first = tuple(pdf[c].iloc[0] for c in by)
+                if all((pd.isna(x) and pd.isna(y)) or (not pd.isna(x) and not pd.isna(y) and x == y)
+                       for x, y in zip(first, carry_key)):
+                    seq = seq + np.where(gid == 1, carry_seq, 0)
+            pdf = pdf.copy()
+            pdf["_part"] = np.int32(part)
+            pdf["_seq"] = seq.astype(np.int64)
+            carry_key = tuple(pdf[c].iloc[-1] for c in by)
+            carry_seq = int(seq[-1])
+            buf = pdf if buf is None else pd.concat([buf, pdf], ignore_index=True)
+            if len(buf) > depth:
+                n = len(buf) - depth
+                yield emit(before, buf, n)
+                done = buf.iloc[:n]
+                before = (done if before is None else pd.concat([before, done], ignore_index=True)).tail(depth)
+                buf = buf.iloc[n:].reset_index(drop=True)
+        if buf is not None and len(buf):
+            yield emit(before, buf, len(buf))
+
+    return scan
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -73,3 +73,16 @@ def test_single_row_group_and_empty_input(spark):
     assert (row.row_number, row.rank, row.dense_rank, row.percent_rank, row.ntile, row.cume_dist) == (1, 1, 1, 0.0, 1, 1.0)
     empty = spark.createDataFrame([], "g string, v int, id int")
     assert rank_measures(empty, ["g"], "v", ["id"]).count() == 0
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 60])
+def test_neighbours_across_many_small_segments(spark, skewed, partitions):
+    order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
+    got = neighbours(skewed, ["g"], order, "v", offsets=(1, 2, 3), partitions=partitions)
+    w = Window.partitionBy("g").orderBy(*order)
+    expected = skewed.select(
+        "id", *[F.lag("v", d).over(w).alias(f"lag_{d}") for d in (1, 2, 3)],
+        *[F.lead("v", d).over(w).alias(f"lead_{d}") for d in (1, 2, 3)],
+    )
+    cols = ["id"] + [f"lag_{d}" for d in (1, 2, 3)] + [f"lead_{d}" for d in (1, 2, 3)]
+    assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
