@@ -42,8 +42,8 @@ def ordered_positions(
     ``order`` must be a total order within each group (add tie-break columns) so the
     numbering is deterministic. For every column in ``running`` the result also holds
     ``_run_sum_<col>`` and ``_run_cnt_<col>``: the sum and the non-null count of that
-    column over the group's rows up to and including this one. Null group keys form
-    their own group.
+    column over the group's rows up to and including this one, and ``_total_<col>`` the
+    sum over the whole group. Null group keys form their own group.
     """
     by = list(by)
     running = list(running)
@@ -74,6 +74,7 @@ def ordered_positions(
         offs += [
             F.coalesce(F.sum(f"_seg_sum_{v}").over(before), F.lit(0.0)).alias(f"_off_sum_{v}"),
             F.coalesce(F.sum(f"_seg_cnt_{v}").over(before), F.lit(0)).alias(f"_off_cnt_{v}"),
+            F.sum(f"_seg_sum_{v}").over(whole).alias(f"_total_{v}"),
         ]
     offsets = materialize(
         segments.select("_part", *[F.col(c).alias(f"_o_{c}") for c in by], *offs), "ordered-offsets"
@@ -86,6 +87,7 @@ def ordered_positions(
         cols += [
             (F.col(f"_run_sum_{v}") + F.col(f"_off_sum_{v}")).alias(f"_run_sum_{v}"),
             (F.col(f"_run_cnt_{v}") + F.col(f"_off_cnt_{v}")).alias(f"_run_cnt_{v}"),
+            F.col(f"_total_{v}"),
         ]
     return joined.select(*cols)
 
@@ -116,11 +118,21 @@ def rank_measures(
     by = list(by)
     order = [F.col(value).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_break]
     pos = ordered_positions(df, by, order)
-    ties = pos.groupBy(*by, value).agg(
-        F.min(POS).alias("_first"), F.max(POS).alias("_last"), F.max(GROUP_SIZE).alias("_n")
+    # One row per group and distinct value, counted with map-side combining from a pruned
+    # read of the input; running counts over it give rank, dense rank and cume_dist.
+    ties = df.groupBy(*by, value).agg(F.count("*").alias("_cnt"))
+    ranked = ordered_positions(ties, by, [F.col(value).asc_nulls_first()], running=["_cnt"])
+    upto = F.col("_run_sum__cnt").cast("bigint")
+    dense = materialize(
+        ranked.select(
+            *[F.col(c).alias(f"_t_{c}") for c in by + [value]],
+            (upto - F.col("_cnt") + 1).alias("_first"),
+            upto.alias("_last"),
+            F.col("_total__cnt").cast("bigint").alias("_n"),
+            F.col(POS).alias("_dense"),
+        ),
+        "rank-ties",
     )
-    dense = ordered_positions(ties, by, [F.col(value).asc_nulls_first()])
-    dense = materialize(dense.select(*[F.col(c).alias(f"_t_{c}") for c in by + [value]], "_first", "_last", "_n", F.col(POS).alias("_dense")), "rank-ties")
     cond = [pos[c].eqNullSafe(dense[f"_t_{c}"]) for c in by + [value]]
     joined = pos.join(broadcast_if_small(dense), cond, "inner")
     n = F.col("_n")
