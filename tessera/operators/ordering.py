@@ -28,6 +28,9 @@ from tessera.session import materialize
 
 POS = "_pos"
 GROUP_SIZE = "_group_size"
+# A table with at most this many rows may be windowed directly: even if one group holds
+# all of it, a single task handles it comfortably.
+SMALL_WINDOW_ROWS = 1_000_000
 
 
 def ordered_positions(
@@ -120,8 +123,18 @@ def rank_measures(
     pos = ordered_positions(df, by, order)
     # One row per group and distinct value, counted with map-side combining from a pruned
     # read of the input; running counts over it give rank, dense rank and cume_dist.
-    ties = df.groupBy(*by, value).agg(F.count("*").alias("_cnt"))
-    ranked = ordered_positions(ties, by, [F.col(value).asc_nulls_first()], running=["_cnt"])
+    ties = materialize(df.groupBy(*by, value).agg(F.count("*").alias("_cnt")), "rank-values")
+    if ties.count() <= SMALL_WINDOW_ROWS:
+        # The whole table is small, so no group of it can overload a window task.
+        w = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_first())
+        ranked = ties.select(
+            *by, value, "_cnt",
+            F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run_sum__cnt"),
+            F.sum("_cnt").over(Window.partitionBy(*by)).alias("_total__cnt"),
+            F.row_number().over(w).alias(POS),
+        )
+    else:
+        ranked = ordered_positions(ties, by, [F.col(value).asc_nulls_first()], running=["_cnt"])
     upto = F.col("_run_sum__cnt").cast("bigint")
     dense = materialize(
         ranked.select(

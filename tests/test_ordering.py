@@ -86,3 +86,13 @@ def test_neighbours_across_many_small_segments(spark, skewed, partitions):
     )
     cols = ["id"] + [f"lag_{d}" for d in (1, 2, 3)] + [f"lead_{d}" for d in (1, 2, 3)]
     assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
+
+
+def test_rank_measures_large_value_path(spark, skewed, monkeypatch):
+    """With the small-table window path disabled, the skew-safe path gives the same ranks."""
+    from tessera.operators import ordering
+
+    fast = rank_measures(skewed, ["g"], "v", ["id"]).collect()
+    monkeypatch.setattr(ordering, "SMALL_WINDOW_ROWS", 0)
+    slow = rank_measures(skewed, ["g"], "v", ["id"]).collect()
+    assert sorted(fast, key=lambda r: r.id) == sorted(slow, key=lambda r: r.id)
