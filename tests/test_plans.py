@@ -54,3 +54,11 @@ def test_messages_are_parsed_once_per_row(spark, tables_root):
     assert plan.count("from_json(") == 1
     plan = _plan(trips.trip_term_filter_job(spark, f"{tables_root}/sf0.001"))
     assert plan.count("from_json(") == 1
+
+
+def test_carrier_analytics_do_not_shuffle_the_flights_again(spark, tables_root):
+    """After the written stages, lag/lead and running means only join small broadcast tables."""
+    dated = flights.dated_flights(spark, f"{tables_root}/sf0.001")
+    for df in (flights.delay_neighbours(dated), flights.running_excess_outliers_job(spark, f"{tables_root}/sf0.001")):
+        plan = _plan(df)
+        assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
