@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.chunks import text_rows
-from tessera.llm.tokenizer import TextTokenizer
+from tessera.llm.tokenizer import ByteTokenizer
 from tessera.session import materialize
 from tessera.sources import read_table
 
@@ -30,7 +30,7 @@ def cut_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = TextTokenizer(tokenizer_file)
+        tokenizer = ByteTokenizer(tokenizer_file)
         for keys, texts in text_rows(batches, key, text):
             ids, bounds = tokenizer.encode(texts, end_id)
             ids, rows = ids.astype("<u4"), []

@@ -1,50 +1,110 @@
-"""Whole-text encoding with a tokenizer file of the tokenizers library."""
+"""Fast whole-text encoding with BPE files of the tokenizers library.
+
+Both classes read the library's JSON file and give its ids. Merging goes through
+tiktoken, which is several times faster: a token's id is its merge rank in these files.
+Special tokens' strings are ordinary text.
+"""
 
 from __future__ import annotations
 
-import os
-import re
+import json
+import unicodedata
+from itertools import chain
 
 import numpy as np
 
 from tessera.llm.chunks import ChunkCache, encode_texts
 
-# A lone surrogate cannot occur in a text, so it can mark a text's first word.
-FIRST = "\ud800"
-SPACE_RUN = re.compile(r"\s\s")
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# How byte-level BPE cuts a text before merging.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Closes each word inside the encoder; a text that holds it goes through the library.
+WORD_END = "\0"
+LAST_LATIN = "\u024f"
+
 
+def _ranks(model: dict, suffix: str | None) -> dict[bytes, int]:
+    """Bytes and id of every token. Files write a byte that is not printable as a later character."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {}
+    for token, rank in model["vocab"].items():
+        end = bool(suffix) and token.endswith(suffix)
+        body = token[: -len(suffix)] if end else token
+        if not (token.startswith("<|") and token.endswith("|>")):
+            ranks[bytes(map(byte.__getitem__, body)) + WORD_END.encode() * end] = rank
+    return ranks
 
-class TextTokenizer:
-    """Encodes whole texts; each distinct word goes through the library once.
 
-    Tokenizers that split on white space first, as byte-level and word-end BPE do, never
-    join characters across a single space between two words, so a text can be cut there:
-    the space stays with the word behind it. Special tokens' strings are ordinary text.
-    """
+class ByteTokenizer:
+    """Byte-level BPE: every character counts, a space belongs to the word behind it."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        import tiktoken
+
+        with open(tokenizer_file, encoding="utf-8") as file:
+            spec = json.load(file)
+        if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel":
+            raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
+        self._encoding = tiktoken.Encoding(
+            "bytes", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=_ranks(spec["model"], None), special_tokens={}
+        )
+
+    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in order, each closed by ``end_id``, and the bounds of each text."""
+        ids = [self._encoding.encode_ordinary(text) for text in texts]
+        for found in ids:
+            found.append(end_id)
+        bounds = np.concatenate([[0], np.cumsum(list(map(len, ids)), dtype=np.int64)])
+        return np.fromiter(chain.from_iterable(ids), np.int32, bounds[-1]), bounds
+
+
+class WordTokenizer:
+    """BPE with word ends on lower-case text: white space only separates, so words are encoded once each."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        import regex
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        with open(tokenizer_file, encoding="utf-8") as file:
+            spec = json.load(file)
+        steps = [n["type"] for n in spec["normalizer"]["normalizers"]]
+        if steps != ["NFC", "Replace", "Lowercase"]:
+            raise ValueError(f"{tokenizer_file} normalises text in an unknown way: {steps}")
+        self._cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        ranks = _ranks(spec["model"], spec["model"]["end_of_word_suffix"])
+        self._closes = np.zeros(max(ranks.values()) + 1, bool)
+        self._closes[[i for b, i in ranks.items() if len(b) > 1 and b.endswith(WORD_END.encode())]] = True
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={}
+        )
+        self._library = Tokenizer.from_file(tokenizer_file)
+        self._library.encode_special_tokens = True
         self._cache = ChunkCache(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        words = [w[1:] if w[:1] == FIRST else " " + w for w in words]
-        return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
     @staticmethod
-    def _words(text: str) -> list[str]:
-        words = LONE_SPACE.split(text) if SPACE_RUN.search(text) else text.split(" ")
-        words[0] = FIRST + words[0]
-        return words
-
-    def encode(self, texts: list[str], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in order, and the bounds of each text; ``end_id`` closes every text."""
-        values, bounds = encode_texts(texts, self._words, self._cache)
-        if end_id is not None:
-            values = np.insert(values, bounds[1:], end_id)
-            bounds = bounds + np.arange(len(bounds))
-        return values, bounds
+    def _latin(word: str) -> bool:
+        """Whether Python lower-cases, composes and cuts the word as the library does."""
+        return max(word) <= LAST_LATIN and unicodedata.is_normalized("NFC", word)
+
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+        cut, odd = [], {}
+        for i, word in enumerate(words):
+            if WORD_END in word or not (word.isascii() or self._latin(word)):
+                odd[i] = self._library.encode(word, add_special_tokens=False).ids
+                cut.append([])
+            else:
+                cut.append(self._cut(word.lower()))
+        joined = "".join([part + WORD_END for part in chain.from_iterable(cut)])
+        ids = np.array(self._encoding.encode_ordinary(joined), np.int32)
+        ends = np.concatenate([[0], np.flatnonzero(self._closes[ids]) + 1])
+        found = np.split(ids, ends[np.cumsum(list(map(len, cut)))][:-1])
+        for i, library_ids in odd.items():
+            found[i] = np.array(library_ids, np.int32)
+        return found
+
+    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in order, each closed by ``end_id``, and the bounds of each text."""
+        values, bounds = encode_texts(texts, lambda t: t.split(" "), self._cache)
+        return np.insert(values, bounds[1:], end_id), bounds + np.arange(len(bounds))
