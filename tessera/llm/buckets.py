@@ -45,15 +45,21 @@ def _verify(prepare: Callable[[], Prepare], similar: Similar):
 
 
 def _compare(prepare: Callable[[], Prepare], similar: Similar):
-    """Links that join different components, among two blocks of one bucket."""
+    """Links that join different components, among two blocks of one bucket.
+
+    A pair that shares several buckets is compared in the lowest of them.
+    """
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         texts, part = prepare()(group["text"].tolist()), group["component"].tolist()
         block, nodes, links = group["_block"].tolist(), group["node"].tolist(), []
-        meet = {group["_first"].iloc[0], group["_second"].iloc[0]}
+        meet, here = {group["_first"].iloc[0], group["_second"].iloc[0]}, group["bucket"].iloc[0]
+        lower = [{x for x in own if x < here} for own in group["buckets"]]
         for i in range(len(nodes)):
             for j in range(i):
-                if part[i] != part[j] and {block[i], block[j]} == meet and similar(texts[i], texts[j]):
+                if part[i] == part[j] or {block[i], block[j]} != meet or not lower[i].isdisjoint(lower[j]):
+                    continue
+                if similar(texts[i], texts[j]):
                     links.append((nodes[i], nodes[j]))
                     joined = part[j]
                     part = [part[i] if p == joined else p for p in part]
@@ -89,6 +95,7 @@ def link_buckets(members: DataFrame, texts: DataFrame, prepare: Callable[[], Pre
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = materialize(placed.join(mixed.where("low < high").select("bucket"), "bucket"), "mixed-buckets")
-    blocks = block_pairs(placed, ["bucket"], "node", BLOCK_ROWS).join(texts, "node")
+    own = placed.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))  # few: a node has a fixed number of keys
+    blocks = block_pairs(placed, ["bucket"], "node", BLOCK_ROWS).join(texts.join(own, "node"), "node")
     more = blocks.groupBy("bucket", "_first", "_second").applyInPandas(_compare(prepare, similar), "a long, b long")
     return links.union(more)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -107,13 +107,26 @@ def common_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
     return common + (full ^ column).bit_count()
 
 
-def similar(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> bool:
-    """Whether the shingles two texts have in common, in order, are that share of all their shingles."""
-    total = len(a) + len(b)
+Shingled = tuple[np.ndarray, frozenset]
+
+
+def shingle_sets() -> Callable[[list[str]], list[Shingled]]:
+    """A function from texts to their shingles, in order and as a set."""
+    shingler = Shingler()
+    return lambda texts: [(s, frozenset(s.tolist())) for s in shingler(texts)]
+
+
+def similar(a: Shingled, b: Shingled, threshold: float = SIMILARITY) -> bool:
+    """Whether the shingles two texts have in common, in order, are that share of all their shingles.
+
+    Shingles that only one text has bound the common ones, so most texts that differ need no alignment.
+    """
+    (run_a, set_a), (run_b, set_b) = a, b
+    total, shared = len(run_a) + len(run_b), len(set_a & set_b)
     needed = threshold * total / (1 + threshold) - 1e-9
-    if min(len(a), len(b)) < needed:
+    if min(len(run_a) - len(set_a) + shared, len(run_b) - len(set_b) + shared) < needed:
         return False
-    return common_in_order(a, b, int(total - 2 * needed + 1e-6)) >= needed
+    return common_in_order(run_a, run_b, int(total - 2 * needed + 1e-6)) >= needed
 
 
 def _sketch(key: str, text: str):
@@ -150,7 +163,7 @@ def group_documents(
     texts = materialize(texts, "distinct-texts")
     members = texts.select(F.explode("sketches").alias("bucket"), F.col("doc_id").alias("node"))
     bodies = rows.select(F.col("doc_id").alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-    links = link_buckets(members, bodies, Shingler, partial(similar, threshold=threshold))
+    links = link_buckets(members, bodies, shingle_sets, partial(similar, threshold=threshold))
 
     exact = sketched.join(texts.select("digest", F.col("doc_id").alias("copy_of")), "digest").select("doc_id", "copy_of")
     components = connected_components(links).withColumnRenamed("node", "copy_of")
