@@ -44,14 +44,30 @@ def segment_keys(line: str, edits: int = EDITS) -> set[int]:
     return keys
 
 
+def _alike(a: str, b: str, end: bool) -> int:
+    """Number of equal characters at the start (or end) of two lines, found by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[len(a) - middle :] == b[len(b) - middle :] if end else a.startswith(b[:middle]):
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within_edits(a: str, b: str, edits: int = EDITS) -> bool:
     """Whether the edit distance of two lines is at most ``edits``.
 
-    For each number of edits, bits tell which places of ``a`` near the current place of
+    What both start and end with is cut off, as it needs no edit. Then, for each number of edits, bits tell which places of ``a`` near the current place of
     ``b`` can be reached with it; the band moves along the diagonal as ``b`` is read.
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    start = _alike(a, b, False)
+    a, b = a[start:], b[start:]
+    end = _alike(a, b, True)
+    a, b = a[: len(a) - end], b[: len(b) - end]
     places: dict[str, int] = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | (1 << i)
