@@ -7,11 +7,10 @@ without ever gathering a group in one place:
 
 1. Range-partition and sort the rows by (group, order). Range bounds are sampled over
    the whole key, so a hot group is split over many tasks.
-2. Scan each sorted partition once with Arrow batches (``mapInPandas``), numbering rows
-   and accumulating running sums within each group segment of the partition.
-3. Materialise the scan, summarise each (partition, group) segment into a small table,
-   turn it into per-segment offsets (a window over at most #partitions rows per group)
-   and add the offsets back with a size-checked broadcast join.
+2. Number the sorted rows with ``monotonically_increasing_id`` and store them. Only
+   running sums and neighbours need a scan of each sorted partition (``mapInArrow``).
+3. Summarise each (partition, group) segment into a small table, turn it into per-segment
+   offsets (a window over at most #partitions rows per group) and join the offsets back.
 """
 
 from __future__ import annotations
@@ -20,17 +19,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tessera.operators.joins import broadcast_if_small
-from tessera.operators.partition_scan import neighbour_scan, segment_scan
+from tessera.operators.partition_scan import neighbour_scan, running_scan
 from tessera.session import materialize
 
 POS = "_pos"
 GROUP_SIZE = "_group_size"
-# A table with at most this many rows may be windowed directly: even if one group holds
-# all of it, a single task handles it comfortably.
-SMALL_WINDOW_ROWS = 1_000_000
+ROW = "_row"
+
+
+def _numbered(df: DataFrame, by: list[str], order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows sorted by group and order over all partitions, with a rising number (``_row``).
+
+    The number's upper bits are the partition, so numbers within a partition are consecutive.
+    """
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
+    ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    return ranged.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _with_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_part", F.shiftright(ROW, 33))
 
 
 def ordered_positions(
@@ -50,27 +62,22 @@ def ordered_positions(
     """
     by = list(by)
     running = list(running)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    ranged = df.repartitionByRange(n_parts, *sort_keys).sortWithinPartitions(*sort_keys)
-
-    fields = list(df.schema.fields) + [
-        T.StructField("_part", T.IntegerType()),
-        T.StructField("_seq", T.LongType()),
-    ]
-    for v in running:
-        fields += [T.StructField(f"_run_sum_{v}", T.DoubleType()), T.StructField(f"_run_cnt_{v}", T.LongType())]
-    scanned = materialize(ranged.mapInPandas(segment_scan(by, running), T.StructType(fields)), "ordered-scan")
-
-    seg_aggs = [F.max("_seq").alias("_seg_rows")]
+    numbered = _numbered(df, by, order, partitions)
+    if running:
+        fields = list(numbered.schema.fields)
+        for v in running:
+            fields += [StructField(f"_run_sum_{v}", DoubleType()), StructField(f"_run_cnt_{v}", LongType())]
+        numbered = numbered.mapInArrow(running_scan(by, running), StructType(fields))
+    scanned = _with_part(materialize(numbered, "ordered-rows"))
+
+    seg_aggs = [F.min(ROW).alias("_seg_first"), F.count("*").alias("_seg_rows")]
     for v in running:
         seg_aggs += [F.sum(F.col(v).cast("double")).alias(f"_seg_sum_{v}"), F.count(v).alias(f"_seg_cnt_{v}")]
     segments = scanned.groupBy("_part", *by).agg(*seg_aggs)
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     offs = [
-        F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_off_rows"),
+        (F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)) - F.col("_seg_first") + 1).alias("_off_rows"),
         F.sum("_seg_rows").over(whole).alias(GROUP_SIZE),
     ]
     for v in running:
@@ -85,7 +92,7 @@ def ordered_positions(
     cond = [scanned["_part"] == offsets["_part"]] + [scanned[c].eqNullSafe(offsets[f"_o_{c}"]) for c in by]
     joined = scanned.join(broadcast_if_small(offsets), cond, "inner")
     cols = [scanned[c] for c in df.columns]
-    cols += [(F.col("_seq") + F.col("_off_rows")).alias(POS), F.col(GROUP_SIZE)]
+    cols += [(F.col(ROW) + F.col("_off_rows")).alias(POS), F.col(GROUP_SIZE)]
     for v in running:
         cols += [
             (F.col(f"_run_sum_{v}") + F.col(f"_off_sum_{v}")).alias(f"_run_sum_{v}"),
@@ -120,35 +127,18 @@ def rank_measures(
     """
     by = list(by)
     order = [F.col(value).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_break]
-    pos = ordered_positions(df, by, order)
-    # One row per group and distinct value, counted with map-side combining from a pruned
-    # read of the input; running counts over it give rank, dense rank and cume_dist.
-    ties = materialize(df.groupBy(*by, value).agg(F.count("*").alias("_cnt")), "rank-values")
-    if ties.count() <= SMALL_WINDOW_ROWS:
-        # The whole table is small, so no group of it can overload a window task.
-        w = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_first())
-        ranked = ties.select(
-            *by, value, "_cnt",
-            F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run_sum__cnt"),
-            F.sum("_cnt").over(Window.partitionBy(*by)).alias("_total__cnt"),
-            F.row_number().over(w).alias(POS),
-        )
-    else:
-        ranked = ordered_positions(ties, by, [F.col(value).asc_nulls_first()], running=["_cnt"])
-    upto = F.col("_run_sum__cnt").cast("bigint")
+    pos = materialize(ordered_positions(df, by, order), "positions")
+    # Ties share the lowest and highest position of their value; the dense rank is the
+    # value's own position among the distinct values of the group.
+    ties = pos.groupBy(*by, value).agg(F.min(POS).alias("_first"), F.max(POS).alias("_last"))
+    ranked = ordered_positions(ties, by, [F.col(value).asc_nulls_first()])
     dense = materialize(
-        ranked.select(
-            *[F.col(c).alias(f"_t_{c}") for c in by + [value]],
-            (upto - F.col("_cnt") + 1).alias("_first"),
-            upto.alias("_last"),
-            F.col("_total__cnt").cast("bigint").alias("_n"),
-            F.col(POS).alias("_dense"),
-        ),
+        ranked.select(*[F.col(c).alias(f"_t_{c}") for c in by + [value]], "_first", "_last", F.col(POS).alias("_dense")),
         "rank-ties",
     )
     cond = [pos[c].eqNullSafe(dense[f"_t_{c}"]) for c in by + [value]]
     joined = pos.join(broadcast_if_small(dense), cond, "inner")
-    n = F.col("_n")
+    n = F.col(GROUP_SIZE)
     return joined.select(
         *[pos[c] for c in df.columns],
         F.col(POS).cast("int").alias("row_number"),
@@ -181,32 +171,24 @@ def neighbours(
     depth = max(offsets)
     lag_names = [f"{prefix[0]}{d}" for d in offsets]
     lead_names = [f"{prefix[1]}{d}" for d in offsets]
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    ranged = df.repartitionByRange(n_parts, *sort_keys).sortWithinPartitions(*sort_keys)
-    value_type = df.schema[value].dataType
-    fields = list(df.schema.fields) + [T.StructField("_part", T.IntegerType()), T.StructField("_seq", T.LongType())]
-    fields += [T.StructField(name, value_type) for name in lag_names + lead_names]
-    scanned = materialize(
-        ranged.mapInPandas(neighbour_scan(by, value, offsets, lag_names, lead_names), T.StructType(fields)),
-        "neighbour-scan",
-    )
-    segments = scanned.groupBy("_part", *by).agg(F.max("_seq").alias("_seg_rows"))
+    shifts = {name: sign * d for sign, names in ((-1, lag_names), (1, lead_names)) for name, d in zip(names, offsets)}
+    numbered = _numbered(df, by, order, partitions)
+    added = [StructField(name, df.schema[value].dataType) for name in shifts]
+    schema = StructType(numbered.schema.fields + added)
+    scanned = _with_part(materialize(numbered.mapInArrow(neighbour_scan(by, value, shifts), schema), "neighbour-scan"))
+    segments = scanned.groupBy("_part", *by).agg(F.min(ROW).alias("_seg_first"), F.count("*").alias("_seg_rows"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     seg_offsets = materialize(
         segments.select(
-            "_part", *[F.col(c).alias(f"_o_{c}") for c in by], "_seg_rows",
+            "_part", *[F.col(c).alias(f"_o_{c}") for c in by], "_seg_first", "_seg_rows",
             F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_off_rows"),
         ),
         "neighbour-offsets",
     )
     cond = [scanned["_part"] == seg_offsets["_part"]] + [scanned[c].eqNullSafe(seg_offsets[f"_o_{c}"]) for c in by]
     placed = scanned.join(broadcast_if_small(seg_offsets), cond, "inner").select(
-        *[scanned[c] for c in scanned.columns],
-        (F.col("_seq") + F.col("_off_rows")).alias(POS),
-        "_seg_rows",
-    )
+        *[scanned[c] for c in scanned.columns], (F.col(ROW) - F.col("_seg_first") + 1).alias("_seq"), "_off_rows", "_seg_rows"
+    ).withColumn(POS, F.col("_seq") + F.col("_off_rows"))
     on_edge = (F.col("_seq") <= depth) | (F.col("_seq") > F.col("_seg_rows") - depth)
     result_cols = list(df.columns) + lag_names + lead_names
     inner = placed.where(~on_edge).select(*result_cols)

@@ -1,7 +1,7 @@
-"""Per-partition scan of range-sorted rows, run inside tasks through ``mapInPandas``.
+"""Per-partition scans of range-sorted rows, run inside tasks through ``mapInArrow``.
 
-The module is shipped to Python workers by value, so jobs run even where the package
-is importable only on the driver.
+Input columns pass through unchanged; a scan only adds columns. The module is shipped to
+Python workers by value, so jobs run even where the package is importable only on the driver.
 """
 
 from __future__ import annotations
@@ -11,141 +11,90 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext, cloudpickle
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+
+def group_starts(rows: pa.Table, by: list[str]) -> np.ndarray:
+    """Whether each row begins a new run of equal keys; null equals null and NaN equals NaN."""
+    starts = np.ones(len(rows), dtype=bool)
+    if len(rows) > 1:
+        same = np.ones(len(rows) - 1, dtype=bool)
+        for name in by:
+            column = rows.column(name).combine_chunks()
+            a, b = column[1:], column[:-1]
+            equal = pc.or_(pc.fill_null(pc.equal(a, b), False), pc.and_(pc.is_null(a), pc.is_null(b)))
+            if pa.types.is_floating(column.type):
+                equal = pc.or_(equal, pc.fill_null(pc.and_(pc.is_nan(a), pc.is_nan(b)), False))
+            same &= equal.to_numpy(zero_copy_only=False)
+        starts[1:] = ~same
+    return starts
 
 
-def _same_key(a: pd.Series, b: pd.Series) -> np.ndarray:
-    """Element-wise equality where null equals null."""
-    an, bn = a.isna().to_numpy(), b.isna().to_numpy()
-    eq = (a.to_numpy(dtype=object) == b.to_numpy(dtype=object)) & ~an & ~bn
-    return eq | (an & bn)
+def _batches(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    yield from rows.combine_chunks().to_batches()
 
 
-def segment_scan(by: list[str], values: list[str]):
-    """Per-partition scan: local row number and running sums within each group segment."""
+def running_scan(by: list[str], values: list[str]):
+    """Add the running sum and non-null count of each value within its group's rows of the partition."""
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        carry_key: tuple | None = None
-        carry_seq = 0
-        carry_sum = {v: 0.0 for v in values}
-        carry_cnt = {v: 0 for v in values}
-        for pdf in batches:
-            if pdf.empty:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: pa.Table | None = None
+        carried = {v: (0.0, 0) for v in values}
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            n = len(pdf)
-            starts = np.zeros(n, dtype=bool)
-            starts[0] = True
-            if n > 1:
-                same = np.ones(n - 1, dtype=bool)
-                for c in by:
-                    col = pdf[c]
-                    same &= _same_key(col.iloc[1:].reset_index(drop=True), col.iloc[:-1].reset_index(drop=True))
-                starts[1:] = ~same
-            continues = False
-            if carry_key is not None:
-                first = tuple(pdf[c].iloc[0] for c in by)
-                continues = all(
-                    (pd.isna(x) and pd.isna(y)) or (not pd.isna(x) and not pd.isna(y) and x == y)
-                    for x, y in zip(first, carry_key)
-                )
-            gid = np.cumsum(starts)
-            in_first = gid == 1
-            seq = pd.Series(np.ones(n, dtype=np.int64)).groupby(gid).cumsum().to_numpy()
-            if continues:
-                seq = seq + np.where(in_first, carry_seq, 0)
-            out = pdf.copy()
-            out["_part"] = np.int32(part)
-            out["_seq"] = seq.astype(np.int64)
+            rows = pa.Table.from_batches([batch])
+            keys = rows.select(by)
+            starts = group_starts(keys if last is None else pa.concat_tables([last, keys]), by)[-len(keys):]
+            run = np.cumsum(starts)  # 0: the group of the batch before goes on
             for v in values:
-                vals = pd.to_numeric(pdf[v], errors="coerce").astype("float64")
-                run_sum = vals.fillna(0.0).groupby(gid).cumsum().to_numpy()
-                run_cnt = vals.notna().astype(np.int64).groupby(gid).cumsum().to_numpy()
-                if continues:
-                    run_sum = run_sum + np.where(in_first, carry_sum[v], 0.0)
-                    run_cnt = run_cnt + np.where(in_first, carry_cnt[v], 0)
-                out[f"_run_sum_{v}"] = run_sum
-                out[f"_run_cnt_{v}"] = run_cnt.astype(np.int64)
-                carry_sum[v] = float(run_sum[-1])
-                carry_cnt[v] = int(run_cnt[-1])
-            carry_key = tuple(pdf[c].iloc[-1] for c in by)
-            carry_seq = int(seq[-1])
-            yield out
+                column = pc.cast(rows.column(v), pa.float64())
+                sums = pd.Series(pc.fill_null(column, 0.0).to_numpy()).groupby(run).cumsum().to_numpy()
+                counts = pd.Series(pc.is_valid(column).to_numpy().astype(np.int64)).groupby(run).cumsum().to_numpy()
+                sums = sums + np.where(run == 0, carried[v][0], 0.0)
+                counts = counts + np.where(run == 0, carried[v][1], 0)
+                carried[v] = (float(sums[-1]), int(counts[-1]))
+                rows = rows.append_column(f"_run_sum_{v}", pa.array(sums)).append_column(f"_run_cnt_{v}", pa.array(counts))
+            last = keys.slice(len(keys) - 1)
+            yield from _batches(rows)
 
     return scan
 
 
+def neighbour_scan(by: list[str], value: str, shifts: dict[str, int]):
+    """Add, for each name, the value that many rows away within the same group of the partition.
 
-def _run_ids(keys: pd.DataFrame) -> np.ndarray:
-    """1-based id of each run of equal (null-safe) key rows, in row order."""
-    n = len(keys)
-    starts = np.zeros(n, dtype=bool)
-    if n:
-        starts[0] = True
-    if n > 1:
-        same = np.ones(n - 1, dtype=bool)
-        for c in keys.columns:
-            col = keys[c]
-            same &= _same_key(col.iloc[1:].reset_index(drop=True), col.iloc[:-1].reset_index(drop=True))
-        starts[1:] = ~same
-    return np.cumsum(starts)
-
-
-def neighbour_scan(by: list[str], value: str, offsets: list[int], lag_names: list[str], lead_names: list[str]):
-    """Per-partition scan: row number within each group segment, and the values ``offsets``
-    rows before and after inside the same segment (null where the neighbour lies in another
-    partition; those edge rows are completed afterwards).
-
-    Rows are emitted with a look-ahead of ``max(offsets)`` rows, so memory stays bounded by
-    one Arrow batch plus a few rows.
+    A neighbour in another partition is null here and completed afterwards. Rows are held
+    back until those they look ahead to have arrived, so memory stays at about one batch.
     """
-    depth = max(offsets)
-
-    def emit(before: pd.DataFrame | None, buf: pd.DataFrame, n: int) -> pd.DataFrame:
-        ctx = buf if before is None else pd.concat([before, buf], ignore_index=True)
-        skip = 0 if before is None else len(before)
-        gid = pd.Series(_run_ids(ctx[by]))
-        vals = ctx[value]
-        out = buf.iloc[:n].copy()
-        for d, name in zip(offsets, lag_names):
-            lag = vals.shift(d).where(gid.shift(d) == gid)
-            out[name] = lag.iloc[skip:skip + n].to_numpy()
-        for d, name in zip(offsets, lead_names):
-            lead = vals.shift(-d).where(gid.shift(-d) == gid)
-            out[name] = lead.iloc[skip:skip + n].to_numpy()
-        return out
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        carry_key: tuple | None = None
-        carry_seq = 0
-        before: pd.DataFrame | None = None
-        buf: pd.DataFrame | None = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            gid = _run_ids(pdf[by])
-            seq = pd.Series(np.ones(len(pdf), dtype=np.int64)).groupby(gid).cumsum().to_numpy()
-            if carry_key is not None:
-                first = tuple(pdf[c].iloc[0] for c in by)
-                if all((pd.isna(x) and pd.isna(y)) or (not pd.isna(x) and not pd.isna(y) and x == y)
-                       for x, y in zip(first, carry_key)):
-                    seq = seq + np.where(gid == 1, carry_seq, 0)
-            pdf = pdf.copy()
-            pdf["_part"] = np.int32(part)
-            pdf["_seq"] = seq.astype(np.int64)
-            carry_key = tuple(pdf[c].iloc[-1] for c in by)
-            carry_seq = int(seq[-1])
-            buf = pdf if buf is None else pd.concat([buf, pdf], ignore_index=True)
-            if len(buf) > depth:
-                n = len(buf) - depth
-                yield emit(before, buf, n)
-                done = buf.iloc[:n]
-                before = (done if before is None else pd.concat([before, done], ignore_index=True)).tail(depth)
-                buf = buf.iloc[n:].reset_index(drop=True)
-        if buf is not None and len(buf):
-            yield emit(before, buf, len(buf))
+    depth = max(abs(s) for s in shifts.values())
+
+    def emit(rows: pa.Table, first: int, end: int) -> Iterator[pa.RecordBatch]:
+        run, at, values = np.cumsum(group_starts(rows, by)), np.arange(first, end), rows.column(value).combine_chunks()
+        out = rows.slice(first, end - first)
+        for name, shift in shifts.items():
+            other = np.clip(at + shift, 0, len(rows) - 1)
+            inside = (other == at + shift) & (run[other] == run[at])
+            out = out.append_column(name, values.take(pa.array(other, mask=~inside)))
+        yield from _batches(out)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        done = 0  # rows of ``held`` that are only there to be looked back at
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            end = len(held) - depth
+            if end > done:
+                yield from emit(held, done, end)
+                keep = max(0, end - depth)
+                held, done = held.slice(keep), end - keep
+        if held is not None and len(held) > done:
+            yield from emit(held, done, len(held))
 
     return scan
 
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -88,11 +88,17 @@ def test_neighbours_across_many_small_segments(spark, skewed, partitions):
     assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
 
 
-def test_rank_measures_large_value_path(spark, skewed, monkeypatch):
-    """With the small-table window path disabled, the skew-safe path gives the same ranks."""
-    from tessera.operators import ordering
-
-    fast = rank_measures(skewed, ["g"], "v", ["id"]).collect()
-    monkeypatch.setattr(ordering, "SMALL_WINDOW_ROWS", 0)
-    slow = rank_measures(skewed, ["g"], "v", ["id"]).collect()
-    assert sorted(fast, key=lambda r: r.id) == sorted(slow, key=lambda r: r.id)
+def test_nan_null_and_large_ids_stay_as_they_are(spark):
+    big = 2**53 + 1
+    rows = [("a", float("nan"), big), ("a", 1.0, None), ("a", None, big + 2), ("a", float("nan"), 5), (None, 2.0, big + 4)]
+    df = spark.createDataFrame(rows, "g string, v double, id bigint")
+    ties = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
+    expected = df.select("id", F.rank().over(ties), F.dense_rank().over(ties), F.cume_dist().over(ties), F.isnan("v"))
+    got = rank_measures(df, ["g"], "v", ["id"]).select("id", "rank", "dense_rank", "cume_dist", F.isnan("v"))
+    key = lambda r: str(tuple(r))
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, expected.collect()), key=key)
+    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), F.col("id").asc_nulls_first())
+    order = [F.col("v").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    got = neighbours(df, ["g"], order, "id", offsets=(1,)).select("id", "lag_1", "lead_1")
+    expected = df.select("id", F.lag("id").over(w), F.lead("id").over(w))
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, expected.collect()), key=key)
