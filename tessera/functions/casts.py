@@ -24,10 +24,10 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# A decimal number whose integer part has at most 18 significant digits (so that part
-# always fits a 64-bit integer): optional sign, then digits with an optional fraction,
+# A decimal number whose integer part has at most 19 significant digits, as many as a
+# 64-bit integer can have: optional sign, then digits with an optional fraction,
 # or a bare fraction.
-SAFE_INTEGER_PATTERN = r"^[+-]?(0*[0-9]{1,18}(\.[0-9]*)?|\.[0-9]+)$"
+SAFE_INTEGER_PATTERN = r"^[+-]?(0*[0-9]{1,19}(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def integer_part(c: str | Column, type_name: str = "int") -> Column:
@@ -35,15 +35,16 @@ def integer_part(c: str | Column, type_name: str = "int") -> Column:
 
     ``'12.5'`` gives 12 and ``'-0.7'`` gives 0 (truncation toward zero, done on the
     text so no rounding can creep in). Null, empty, ``'NA'`` and values outside the
-    target range give null. (Integer parts of more than 18 significant digits are
-    outside every supported range and give null.)
+    target range give null.
 
     The expression is kept small on purpose: one pattern test, a split at the point and
     a cast. Typing many columns in one projection then stays within the size the JIT
     compiles, which matters more for speed than the pattern test itself.
     """
     text = F.trim(_col(c))
-    whole = F.coalesce(F.substring_index(text, ".", 1).try_cast("bigint"), F.lit(0).cast("bigint"))
+    part = F.substring_index(text, ".", 1)
+    # A bare fraction has no digits before the point and reads as 0; a number out of range stays null.
+    whole = F.when(part.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(part.try_cast("bigint"))
     value = whole if type_name == "bigint" else whole.try_cast(type_name)
     return F.when(text.rlike(SAFE_INTEGER_PATTERN), value)
 

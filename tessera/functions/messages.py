@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def encode_json(df: DataFrame, cols: list[str] | None = None, name: str = "value") -> DataFrame:
-    """Each row as one JSON object in a ``value`` column; null fields are left out."""
+    """Each row as one JSON object in a ``value`` column; null fields are left out.
+
+    Timestamps keep their microseconds.
+    """
     chosen = cols or df.columns
-    return df.select(F.to_json(F.struct(*[F.col(c) for c in chosen])).alias(name))
+    return df.select(F.to_json(F.struct(*[F.col(c) for c in chosen]), {"timestampFormat": TIMESTAMP_FORMAT}).alias(name))
 
 
 def project_once(df: DataFrame, cols: list[Column]) -> DataFrame:

@@ -9,15 +9,27 @@ from pyspark.sql import functions as F
 
 # Largest side (in rows) that is ever shipped whole to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest side in bytes, where Spark knows the size from stored files or literal rows.
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's own estimate of a table's size, or None where it has none."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < 1 << 60 else None
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
     The count runs a job, so pass a side that is cheap to count: a file scan, a
     literal table or a materialised aggregate. Beyond the bound the side is returned
     unchanged and Spark plans a shuffle join (with AQE skew splitting).
     """
+    if (estimated_bytes(df) or 0) > max_bytes:
+        return df
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

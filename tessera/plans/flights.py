@@ -140,12 +140,36 @@ def impute_flight_dates_job(spark: SparkSession, data_dir: str, out: str | None
 # ---------------------------------------------------------------- rankings
 
 
-def top_airports(dated: DataFrame, airports: DataFrame, by: str, count_col: str, k: int = 10) -> DataFrame:
-    """Airports with the most flights by ``by`` (origin or destination), with names."""
+def airport_traffic(dated: DataFrame, airports: DataFrame) -> DataFrame:
+    """Departures, arrivals and mean delays of every airport that has flights.
+
+    An airport that the list lacks keeps its row, with a null name.
+    """
+    ends = F.inline(F.array(
+        F.struct(F.col("origin_airport_id").alias("airport_id"), F.lit(1).alias("_out"), F.lit(0).alias("_in"),
+                 F.col("dep_delay").alias("_dep"), F.lit(None).cast("int").alias("_arr")),
+        F.struct(F.col("dest_airport_id").alias("airport_id"), F.lit(0).alias("_out"), F.lit(1).alias("_in"),
+                 F.lit(None).cast("int").alias("_dep"), F.col("arr_delay").alias("_arr")),
+    ))
+    counts = dated.select(ends).where("airport_id is not null").groupBy("airport_id").agg(
+        F.sum("_out").alias("number_of_departures"), F.sum("_in").alias("number_of_arrivals"),
+        F.avg("_dep").alias("avg_dep_delay"), F.avg("_arr").alias("avg_arr_delay"),
+    )
+    named = counts.join(airports.select("airport_id", F.col("name").alias("airport_name")), "airport_id", "left")
+    return named.select("airport_id", "airport_name", "number_of_departures", "number_of_arrivals", "avg_dep_delay", "avg_arr_delay")
+
+
+def top_airports(
+    dated: DataFrame, airports: DataFrame, by: str, count_col: str, k: int = 10, how: str = "inner"
+) -> DataFrame:
+    """Airports with the most flights by ``by`` (origin or destination), with names.
+
+    With ``how="left"``, airports that the list lacks compete too, without a name.
+    """
     counts = dated.where(F.col(by).isNotNull()).groupBy(F.col(by).alias("airport_id")).agg(
         F.count("*").alias(count_col)
     )
-    named = counts.join(airports.select("airport_id", F.col("name").alias("airport_name")), "airport_id")
+    named = counts.join(airports.select("airport_id", F.col("name").alias("airport_name")), "airport_id", how)
     return named.orderBy(F.col(count_col).desc(), F.col("airport_id")).limit(k).select(
         "airport_id", count_col, "airport_name"
     )
@@ -217,6 +241,11 @@ def _airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_airports(read_table(spark, data_dir, "airports"))
 
 
+def airport_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and mean delays of every airport among dated flights."""
+    return airport_traffic(dated_flights(spark, data_dir, reused=False), _airports(spark, data_dir))
+
+
 def top_departures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten airports with the most departures among dated flights."""
     return top_airports(dated_flights(spark, data_dir, reused=False), _airports(spark, data_dir), "origin_airport_id", "number_of_departures")

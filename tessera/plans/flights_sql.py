@@ -57,6 +57,17 @@ SELECT m.day_of_month, m.day_of_week, m.Carrier, m.origin_airport_id, m.dest_air
 FROM matched m JOIN cal c ON m.day_of_month = c.day_of_month AND m.day_of_week = c.day_of_week
 """
 
+AIRPORT_TRAFFIC_SQL = f"""
+WITH dated AS ({DATED_FLIGHTS_SQL}),
+ends AS (
+    SELECT origin_airport_id AS id, 1 AS outgoing, 0 AS incoming, dep_delay, NULL AS arr_delay FROM dated
+    UNION ALL SELECT dest_airport_id, 0, 1, NULL, arr_delay FROM dated)
+SELECT e.id AS airport_id, a.name AS airport_name, CAST(sum(outgoing) AS BIGINT) AS number_of_departures,
+       CAST(sum(incoming) AS BIGINT) AS number_of_arrivals, avg(dep_delay) AS avg_dep_delay, avg(arr_delay) AS avg_arr_delay
+FROM ends e LEFT JOIN ({TYPED_AIRPORTS_SQL}) a ON a.airport_id = e.id
+WHERE e.id IS NOT NULL GROUP BY e.id, a.name
+"""
+
 TOP_DEPARTURES_SQL = f"""
 SELECT a.airport_id, c.n AS number_of_departures, a.name AS airport_name
 FROM (SELECT origin_airport_id AS id, count(*) AS n FROM ({DATED_FLIGHTS_SQL})

@@ -11,6 +11,13 @@ SELECT {json_text_sql('value', 'event_id')} AS event_id,
 FROM car_readings WHERE json_valid(value)
 """
 
+LATEST_CAR_READINGS_SQL = f"""
+SELECT car_id, event_time, msg_offset, event_id, speed, rpm, gear
+FROM ({READINGS_SQL.replace('SELECT ', 'SELECT msg_offset, ', 1)})
+WHERE car_id IS NOT NULL AND event_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY event_time DESC, msg_offset DESC) = 1
+"""
+
 ENRICH_READINGS_SQL = f"""
 SELECT r.event_id, r.event_time, r.car_id, r.speed, r.rpm, r.gear, c.driver_id, m.car_brand, m.car_model,
        k.color_name, CAST(ceil(r.speed / 30) AS BIGINT) AS expected_gear

@@ -23,21 +23,25 @@ SESSION_DEFAULTS = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "tessera",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the defaults the jobs assume.
 
-    ``checkpoint_dir`` is applied only when the session has none, so a cluster-wide
+    The master and the number of shuffle partitions stay as the cluster has them unless
+    they are given. ``checkpoint_dir`` is applied only when the session has none, so a cluster-wide
     setting always wins.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     if checkpoint_dir and not _configured_checkpoint_dir(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)

@@ -96,6 +96,10 @@ def archive_sentiment(
 # ---------------------------------------------------------------- jobs over a data folder
 
 
+def files_for_all_cores(spark: SparkSession) -> int:
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def _replayed(spark: SparkSession, data_dir: str, root: str, rows_per_file: int, files_per_trigger: int) -> FolderTopic:
     reviews = clean_reviews(read_table(spark, data_dir, "reviews_raw"))
     reviews.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{root}/reviews")
@@ -105,19 +109,20 @@ def _replayed(spark: SparkSession, data_dir: str, root: str, rows_per_file: int,
 
 
 def replay_reviews_job(spark: SparkSession, data_dir: str, out: str | None = None,
-                       rows_per_file: int = 50_000, files_per_trigger: int = 1) -> DataFrame:
+                       rows_per_file: int = 50_000, files_per_trigger: int | None = None) -> DataFrame:
     """Store the typed reviews, replay them to the review topic and return its messages.
 
-    ``rows_per_file`` x ``files_per_trigger`` bounds the rows published per trigger.
+    ``rows_per_file`` x ``files_per_trigger`` bounds the rows published per trigger. The
+    default is two files for each core, so a trigger keeps the whole cluster busy.
     """
     root = out or work_path(spark, "review-replay")
-    return _replayed(spark, data_dir, root, rows_per_file, files_per_trigger).read(spark)
+    return _replayed(spark, data_dir, root, rows_per_file, files_per_trigger or files_for_all_cores(spark)).read(spark)
 
 
 def sentiment_topic_job(spark: SparkSession, data_dir: str, out: str | None = None,
-                        rows_per_file: int = 50_000, files_per_trigger: int = 1) -> tuple[str, FolderTopic]:
+                        rows_per_file: int = 50_000, files_per_trigger: int | None = None) -> tuple[str, FolderTopic]:
     """Replay the reviews and run the sentiment stream; returns the work folder and topic."""
-    root = out or work_path(spark, "review-sentiment")
+    root, files_per_trigger = out or work_path(spark, "review-sentiment"), files_per_trigger or files_for_all_cores(spark)
     review_topic = _replayed(spark, data_dir, root, rows_per_file, files_per_trigger)
     apps = materialize(clean_apps(read_table(spark, data_dir, "apps_raw")), "apps")
     sentiment_topic = FolderTopic(f"{root}/sentiment-topic")
@@ -127,8 +132,14 @@ def sentiment_topic_job(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def archive_sentiment_job(spark: SparkSession, data_dir: str, out: str | None = None,
-                          rows_per_file: int = 50_000, files_per_trigger: int = 1) -> DataFrame:
+                          rows_per_file: int = 50_000, files_per_trigger: int | None = None) -> DataFrame:
     """Run replay, sentiment and archive streams; return each app's latest archived version."""
     root, sentiment_topic = sentiment_topic_job(spark, data_dir, out, rows_per_file, files_per_trigger)
     archive_sentiment(spark, sentiment_topic, f"{root}/archive", f"{root}/_checkpoints/archive", every=AVAILABLE_NOW)
     return latest_versions(spark.read.parquet(f"{root}/archive"))
+
+
+def sentiment_by_app_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run replay and sentiment streams; return each app's latest version on the sentiment topic."""
+    _, topic = sentiment_topic_job(spark, data_dir, out)
+    return latest_versions(decode_json(topic.read(spark), SENTIMENT_SCHEMA))

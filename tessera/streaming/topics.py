@@ -23,7 +23,12 @@ VALUE_SCHEMA = "value string"
 
 
 class FolderTopic:
-    """A topic stored as Parquet files under ``path`` (sub-folders included)."""
+    """A topic stored as Parquet files under ``path`` (sub-folders included).
+
+    Once the streaming sink has written a folder, Spark reads only the files in the sink's
+    log. A topic is therefore written either by ``sink`` or by ``publish`` and
+    ``write_batch``; mixing them raises an error instead of losing messages.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
@@ -39,12 +44,21 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.path)
 
+    def _refuse_mix(self, spark: SparkSession, sink: bool) -> None:
+        root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        logged = files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_spark_metadata"))
+        if logged != sink and files.exists(root) and len(files.listStatus(root)):
+            raise ValueError(f"{self.path} is written by {'batches' if sink else 'a streaming sink'}; use another topic")
+
     def publish(self, messages: DataFrame) -> None:
         """Append a bounded table of messages (column ``value``)."""
+        self._refuse_mix(messages.sparkSession, sink=False)
         messages.select("value").write.mode("append").parquet(self.path)
 
     def sink(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """Append-mode writer of a message stream; the file sink's log makes it exactly once."""
+        self._refuse_mix(messages.sparkSession, sink=True)
         return (
             messages.select("value")
             .writeStream.format("parquet")
@@ -59,6 +73,7 @@ class FolderTopic:
         Used from ``foreachBatch``: a replayed batch overwrites its own folder instead
         of adding the messages again.
         """
+        self._refuse_mix(messages.sparkSession, sink=False)
         messages.select("value").write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.plans.trips import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, clean_trips, trip_documents
 from tessera.session import work_path
@@ -12,10 +13,24 @@ from tessera.streaming.topics import stream_table
 MESSAGE_SCHEMA = "msg_offset bigint, arrived_at timestamp, value string"
 
 
+def folder_name(text: Column) -> Column:
+    """Text as a partition value: folders cannot tell empty from null, so empty text is ``~``."""
+    return F.when((text == "") | text.startswith("~"), F.concat(F.lit("~"), text)).otherwise(text)
+
+
+def folder_text(name: Column) -> Column:
+    """The text that ``folder_name`` turned into a partition value."""
+    return F.when(name.startswith("~"), F.substring(name, 2, 1 << 30)).otherwise(name)
+
+
 def trips_to_partitions(messages: DataFrame, path: str, checkpoint: str, by: str = "vendorid",
                         every: str | None = AVAILABLE_NOW):
-    """Clean the trip stream and append it as Parquet with one folder per ``by`` value."""
-    return run(parquet_sink(clean_trips(messages), path, checkpoint, partition_by=[by]), every)
+    """Clean the trip stream and append it as Parquet with one folder per ``by`` value.
+
+    Read the column back through ``folder_text``.
+    """
+    trips = clean_trips(messages)
+    return run(parquet_sink(trips.withColumn(by, folder_name(trips[by])), path, checkpoint, partition_by=[by]), every)
 
 
 def trips_to_database(messages: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
@@ -37,7 +52,16 @@ def trips_to_partitions_job(spark: SparkSession, data_dir: str, out: str | None
     root = out or work_path(spark, "trips-by-vendor")
     trips_to_partitions(stream_table(spark, data_dir, "trip_messages", MESSAGE_SCHEMA), f"{root}/data", f"{root}/_checkpoint")
     # The declared schema keeps vendor ids as text when they are read back from folder names.
-    return spark.read.schema(CLEAN_TRIP_SCHEMA).parquet(f"{root}/data").select(*CLEAN_TRIP_COLUMNS)
+    trips = spark.read.schema(CLEAN_TRIP_SCHEMA).parquet(f"{root}/data").select(*CLEAN_TRIP_COLUMNS)
+    return trips.withColumn("vendorid", folder_text(F.col("vendorid")))
+
+
+def clean_trips_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the trip messages of a data folder into a table of plausible trips; return it read back."""
+    root = out or work_path(spark, "clean-trips")
+    messages = stream_table(spark, data_dir, "trip_messages", MESSAGE_SCHEMA)
+    run(parquet_sink(clean_trips(messages), f"{root}/data", f"{root}/_checkpoint"))
+    return spark.read.schema(CLEAN_TRIP_SCHEMA).parquet(f"{root}/data")
 
 
 def ingest_trip_documents_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -51,3 +51,9 @@ def test_typing_stays_native(spark):
     df = spark.createDataFrame([("1",)], "s string").select(integer_part("s"), lenient_number("s"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_integers_of_nineteen_digits(spark):
+    texts = ["9223372036854775807", "-9223372036854775808", "9223372036854775808", "-.5", "12.5"]
+    rows = spark.createDataFrame([(t,) for t in texts], "s string").select(integer_part("s", "bigint").alias("v")).collect()
+    assert [r.v for r in rows] == [2**63 - 1, -(2**63), None, 0, 12]

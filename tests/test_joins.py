@@ -1,3 +1,4 @@
+from tessera.operators.first_rows import first_row_per_group
 from tessera.operators.joins import anti_join, bounded_broadcast, broadcast_if_small, broadcast_lookup, null_safe_join, role_join
 
 
@@ -38,3 +39,17 @@ def test_role_join_and_lookups(spark):
     words = spark.createDataFrame([("the",), ("whale",), ("The",)], "word string")
     stop = spark.createDataFrame([("the",), ("the",)], "word string")
     assert sorted(r.word for r in anti_join(words, stop, "word").collect()) == ["The", "whale"]
+
+
+def test_wide_rows_are_not_broadcast(spark, scratch):
+    spark.range(200).selectExpr("cast(id as int) AS k", "repeat(uuid(), 100) AS v").write.parquet(f"{scratch}/wide")
+    wide, big = spark.read.parquet(f"{scratch}/wide"), spark.range(100).selectExpr("cast(id as int) AS k")
+    assert "strategy=broadcast" in _plan(big.join(broadcast_if_small(wide), "k"))
+    assert "strategy=broadcast" not in _plan(big.join(broadcast_if_small(wide, max_bytes=5_000), "k"))
+
+
+def test_first_row_comes_whole_and_ties_keep_one(spark):
+    rows = [("a", 2, "x", None), ("a", 1, None, 5), ("a", 1, None, 5), ("b", None, "n", 1), ("b", 0, "z", 2), (None, 1, "q", 3)]
+    df = spark.createDataFrame(rows, "g string, v int, s string, n int")
+    assert {tuple(r) for r in first_row_per_group(df, ["g"], ["v"]).collect()} == {rows[1], rows[3], rows[5]}
+    assert {tuple(r) for r in first_row_per_group(df, ["g"], ["v"], last=True).collect()} == {rows[0], rows[4], rows[5]}

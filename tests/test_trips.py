@@ -116,3 +116,19 @@ def test_micro_batch_writer_resumes_from_saved_offsets(spark, tables_root, scrat
         cleaned = trips.clean_trips(stream_table(spark, path, "trip_messages", MESSAGES))
         run(for_each_batch(cleaned, write_batch, f"{scratch}/ckpt"))
     assert rows_of(spark.read.parquet(target).collect()) == rows_of(trips.clean_trips_job(spark, path).collect())
+
+
+def test_folder_names_keep_null_empty_and_marked_ids(spark, scratch):
+    ids = [None, "", "~", "~~x", "1", "a/b=c"]
+    df = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "vendorid string, n int")
+    df.withColumn("vendorid", trip_streams.folder_name(df.vendorid)).write.partitionBy("vendorid").parquet(f"{scratch}/t")
+    back = spark.read.schema("n int, vendorid string").parquet(f"{scratch}/t")
+    got = back.select("n", trip_streams.folder_text(back.vendorid).alias("v")).collect()
+    assert {r.n: r.v for r in got} == dict(enumerate(ids))
+
+
+def test_clean_trip_stream_resumes_and_equals_batch(spark, tables_root, scratch):
+    folder = f"{tables_root}/sf0.001"
+    for _ in range(2):  # the second call finds nothing new
+        got = trip_streams.clean_trips_job(spark, folder, out=scratch)
+    assert rows_of(got.collect()) == rows_of(trips.clean_trips_job(spark, folder).collect())
