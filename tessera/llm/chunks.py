@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,14 @@ class _Rows(dict):
 class ChunkCache:
     """Turns text chunks into integer arrays, encoding each distinct chunk once.
 
-    ``encode`` takes a list of distinct chunks and returns one sequence of integers for
-    each. The cache is emptied when it holds ``max_chunks`` chunks or ``max_chars``
+    ``encode`` takes a list of distinct chunks and returns the integers of all of them in
+    order, and how many each chunk gave. The cache is emptied when it holds ``max_chunks`` chunks or ``max_chars``
     characters, so memory stays bounded however varied the text is.
     """
 
     def __init__(
         self,
-        encode: Callable[[list[str]], Sequence[Sequence[int]]],
+        encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         dtype=np.int32,
         max_chunks: int = 400_000,
         max_chars: int = 20_000_000,
@@ -50,12 +50,10 @@ class ChunkCache:
     def _add_new(self) -> None:
         new, self._rows.new = self._rows.new, []
         self._chars += sum(map(len, new))
-        found = self._encode(new)
-        sizes = np.fromiter(map(len, found), np.int64, len(new))
-        flat = [np.asarray(x, self._dtype) for x in found if len(x)]
+        values, sizes = self._encode(new)
         self._starts = np.concatenate([self._starts, len(self._values) + np.cumsum(sizes) - sizes])
         self._sizes = np.concatenate([self._sizes, sizes])
-        self._values = np.concatenate([self._values, *flat])
+        self._values = np.concatenate([self._values, values.astype(self._dtype, copy=False)])
 
     def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All integers of ``chunks`` in order, and how many each chunk gave."""

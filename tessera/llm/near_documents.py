@@ -26,8 +26,8 @@ SKETCHES, SKETCH_KMERS = 20, 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hash_words(words: list[str]) -> list[tuple[int]]:
-    return [(zlib.crc32(w.encode()),) for w in words]
+def _hash_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([zlib.crc32(w.encode()) for w in words], np.int64), np.ones(len(words), np.int64)
 
 
 class Shingler:

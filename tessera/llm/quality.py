@@ -22,17 +22,16 @@ SAMPLE_ROWS = 8_000
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+|\n+")
 
 
-def _hash_tokens(chunks: list[str]) -> list[list[int]]:
+def _hash_tokens(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each chunk's words and punctuation runs; an upper-case word is preceded by a mark."""
-    found = []
+    hashes, ends = [], [0]
     for chunk in chunks:
-        hashes = []
         for token in TOKEN.findall(chunk):
             if len(token) > 1 and token.isupper():
                 hashes.append(zlib.crc32(b"upper case"))
             hashes.append(zlib.crc32(token.lower().encode()))
-        found.append(hashes)
-    return found
+        ends.append(len(hashes))
+    return np.array(hashes, np.int64), np.diff(ends)
 
 
 def ngram_vectors(texts: list[str], cache: ChunkCache, longest: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

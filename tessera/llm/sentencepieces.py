@@ -63,8 +63,8 @@ class PieceCodec:
             self._bytes[i] = bytes([b])
         self._cache = ChunkCache(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words that follow a space mark each."""
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that follow a space mark each, and how many each word has."""
         text = SPACE + SPACE.join(words)
         symbols = self._symbol[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
@@ -80,7 +80,7 @@ class PieceCodec:
             symbols[spelled] = self._byte[np.frombuffer(b"".join(raw), np.uint8)]
             bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
             sizes = np.diff(bounds)
-        return np.split(symbols, np.cumsum(sizes)[:-1])
+        return symbols, sizes
 
     @staticmethod
     def _words(text: str) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.chunks import text_rows
-from tessera.llm.tokenizer import WordTokenizer
+from tessera.llm.tokenizer import word_tokenizer
 from tessera.session import work_path
 from tessera.sources import read_table
 
@@ -42,7 +42,7 @@ def write_token_files(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard, start = WordTokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
+        tokenizer, shard, start = word_tokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
         for keys, texts in text_rows(batches, "doc_id", "text"):
             ids, bounds = tokenizer.encode(texts, end_id)
             columns = [

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -88,23 +89,42 @@ class WordTokenizer:
         """Whether Python lower-cases, composes and cuts the word as the library does."""
         return max(word) <= LAST_LATIN and unicodedata.is_normalized("NFC", word)
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        """Words between white space; Python also splits at four separators that belong to words here."""
+        return text.split(" ") if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in order, and how many each word has."""
         cut, odd = [], {}
         for i, word in enumerate(words):
             if WORD_END in word or not (word.isascii() or self._latin(word)):
                 odd[i] = self._library.encode(word, add_special_tokens=False).ids
                 cut.append([])
             else:
-                cut.append(self._cut(word.lower()))
+                word = word.lower()
+                cut.append([word] if word.isalpha() else self._cut(word))
         joined = "".join([part + WORD_END for part in chain.from_iterable(cut)])
         ids = np.array(self._encoding.encode_ordinary(joined), np.int32)
         ends = np.concatenate([[0], np.flatnonzero(self._closes[ids]) + 1])
-        found = np.split(ids, ends[np.cumsum(list(map(len, cut)))][:-1])
-        for i, library_ids in odd.items():
-            found[i] = np.array(library_ids, np.int32)
-        return found
+        sizes = np.diff(ends[np.concatenate([[0], np.cumsum(list(map(len, cut)))])])
+        if not odd:
+            return ids, sizes
+        by_library = np.zeros(len(words), bool)
+        by_library[list(odd)] = True
+        sizes[by_library] = list(map(len, odd.values()))
+        inside = np.repeat(by_library, sizes)
+        found = np.empty(len(inside), np.int32)
+        found[~inside], found[inside] = ids, list(chain.from_iterable(odd.values()))
+        return found, sizes
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, each closed by ``end_id``, and the bounds of each text."""
-        values, bounds = encode_texts(texts, lambda t: t.split(" "), self._cache)
+        values, bounds = encode_texts(texts, self._words, self._cache)
         return np.insert(values, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """The tokenizer of a file, kept with its known words for the later tasks of a Python worker."""
+    return WordTokenizer(tokenizer_file)

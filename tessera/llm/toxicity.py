@@ -27,20 +27,19 @@ def _feature(token: str) -> int:
     return zlib.crc32(token.encode()) % (FEATURES - 1) + 1
 
 
-def _hash_words(chunks: list[str]) -> list[list[int]]:
+def _hash_words(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed lower-case words of each chunk and their stems of 4 and 5 letters, which
     inflected and compound insults share; 0 marks the end of a sentence."""
-    found = []
+    features, ends = [], [0]
     for chunk in chunks:
-        features = []
         for token in TOKEN.findall(chunk.lower()):
             if token[0] in ".!?\n":
                 features.append(0)
                 continue
             features.append(_feature(token))
             features += [_feature(f"{token[:n]}-") for n in (4, 5) if len(token) > n]
-        found.append(features)
-    return found
+        ends.append(len(features))
+    return np.array(features, np.int64), np.diff(ends)
 
 
 def _sentences(texts: list[str], cache: ChunkCache) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
