@@ -31,6 +31,16 @@ DETECT_ALERTS_SQL = f"""
 SELECT * FROM ({ENRICH_READINGS_SQL}) WHERE speed > 120 OR gear <> expected_gear OR rpm > 6000
 """
 
+DRIVER_ALERTS_SQL = f"""
+SELECT driver_id, count(*) AS num_of_readings,
+       count(*) FILTER (WHERE speed > 120 OR gear <> expected_gear OR rpm > 6000) AS num_of_alerts,
+       count(*) FILTER (WHERE speed > 120) AS num_of_speeding,
+       count(*) FILTER (WHERE gear <> expected_gear) AS num_of_wrong_gear,
+       count(*) FILTER (WHERE rpm > 6000) AS num_of_over_revving,
+       num_of_alerts / num_of_readings AS alert_share
+FROM ({ENRICH_READINGS_SQL}) GROUP BY driver_id
+"""
+
 ALERT_COUNTERS_SQL = f"""
 SELECT count(event_id) AS num_of_rows,
        count(*) FILTER (WHERE color_name = 'White') AS num_of_white,

@@ -8,13 +8,17 @@ with exact counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.casts import lenient_number
 from tessera.functions.dates import time_parts, weekday_name
-from tessera.functions.messages import json_text_map, project_once
+from tessera.functions.messages import decode_json, json_text_map, project_once
+from tessera.session import materialize
 from tessera.sources.files import read_table
 
 # The fields of a trip message, in source order; every value is text.
@@ -70,6 +74,17 @@ def decode_trips(messages: DataFrame) -> DataFrame:
     return project_once(messages, [F.from_json("value", TRIP_SCHEMA).alias("_t")]).select("_t.*")
 
 
+def trip_bounds() -> dict[str, Column]:
+    """For each field that must be plausible, whether it is; null if it is missing or unreadable."""
+    passengers, tip, fare, distance = map(lenient_number, ("passenger_count", "tip_amount", "fare_amount", "trip_distance"))
+    return {
+        "passenger_count": (passengers > 0) & (passengers < 8),
+        "tip_amount": (tip >= 0) & (tip < 30),
+        "fare_amount": (fare >= 1) & (fare < 150),
+        "trip_distance": (distance > 0) & (distance < 100),
+    }
+
+
 def clean_trips(messages: DataFrame) -> DataFrame:
     """Decoded, typed and plausible trips with pickup time parts.
 
@@ -77,22 +92,16 @@ def clean_trips(messages: DataFrame) -> DataFrame:
     0 < distance < 100; an unreadable number fails its test. Bounds are compared as
     numbers before any column is dropped.
     """
-    t = decode_trips(messages)
-    passengers = lenient_number("passenger_count")
-    tip = lenient_number("tip_amount")
-    fare = lenient_number("fare_amount")
-    distance = lenient_number("trip_distance")
-    kept = t.where(
-        (passengers > 0) & (passengers < 8) & (tip >= 0) & (tip < 30) & (fare >= 1) & (fare < 150)
-        & (distance > 0) & (distance < 100)
-    )
+    kept = decode_trips(messages).where(reduce(and_, trip_bounds().values()))
     pickup = F.col("lpep_pickup_datetime").try_cast("timestamp_ntz")
     parts = time_parts(pickup)
     return kept.select(
         "vendorid",
         "passenger_count",
-        distance.alias("trip_distance"),
-        *[lenient_number(c).alias(c) for c in ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")],
+        *[
+            lenient_number(c).alias(c)
+            for c in ("trip_distance", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+        ],
         "tip_amount",
         "total_amount",
         parts["hourd"].alias("hourd"),
@@ -103,6 +112,29 @@ def clean_trips(messages: DataFrame) -> DataFrame:
     )
 
 
+def rejected_trips(messages: DataFrame) -> DataFrame:
+    """The messages that ``clean_trips`` drops, unchanged, with the fields that miss their bound.
+
+    A missing or unreadable field misses its bound, so a malformed message misses all.
+    """
+    rows = decode_json(messages, TRIP_SCHEMA, keep=["msg_offset", "arrived_at", "value"])
+    missed = [F.when(F.coalesce(~kept, F.lit(True)), F.lit(field)) for field, kept in trip_bounds().items()]
+    rejected = rows.select("msg_offset", "arrived_at", "value", F.array_compact(F.array(*missed)).alias("failed_fields"))
+    return rejected.where(F.size("failed_fields") > 0)
+
+
+def trip_demand_by_hour(trips: DataFrame) -> DataFrame:
+    """Number, mean distance and mean amount of clean trips per weekday (Sunday is 1) and pickup hour.
+
+    Trips without a readable pickup time share one row; unreadable amounts are left out of the mean.
+    """
+    return trips.groupBy("dayofweek", "hourd").agg(
+        F.count("*").alias("num_of_trips"),
+        F.avg("trip_distance").alias("avg_trip_distance"),
+        F.avg(lenient_number("total_amount")).alias("avg_total_amount"),
+    )
+
+
 def trip_documents(messages: DataFrame) -> DataFrame:
     """Every message as a document: offset, arrival time, raw text and a field map.
 
@@ -147,6 +179,16 @@ def clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips(messages_of(spark, data_dir))
 
 
+def rejected_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rejected trip messages as a dataset of their own; return it read back."""
+    return materialize(rejected_trips(messages_of(spark, data_dir)), "rejected-trips")
+
+
+def trip_demand_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When taxis are in demand: clean trips per weekday and pickup hour."""
+    return trip_demand_by_hour(clean_trips_job(spark, data_dir))
+
+
 def trip_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_documents(messages_of(spark, data_dir))
 

@@ -31,6 +31,27 @@ WHERE {lenient_number_sql('passenger_count')} > 0 AND {lenient_number_sql('passe
   AND {lenient_number_sql('trip_distance')} > 0 AND {lenient_number_sql('trip_distance')} < 100
 """
 
+REJECTED_TRIPS_SQL = f"""
+SELECT msg_offset, arrived_at, value, failed_fields
+FROM (SELECT msg_offset, arrived_at, value, list_filter([
+        CASE WHEN ({lenient_number_sql('p')} > 0 AND {lenient_number_sql('p')} < 8) IS NOT TRUE THEN 'passenger_count' END,
+        CASE WHEN ({lenient_number_sql('t')} >= 0 AND {lenient_number_sql('t')} < 30) IS NOT TRUE THEN 'tip_amount' END,
+        CASE WHEN ({lenient_number_sql('f')} >= 1 AND {lenient_number_sql('f')} < 150) IS NOT TRUE THEN 'fare_amount' END,
+        CASE WHEN ({lenient_number_sql('d')} > 0 AND {lenient_number_sql('d')} < 100) IS NOT TRUE THEN 'trip_distance' END
+      ], lambda x: x IS NOT NULL) AS failed_fields
+      FROM (SELECT msg_offset, arrived_at, value, {json_text_sql('valid', 'passenger_count')} AS p,
+                   {json_text_sql('valid', 'tip_amount')} AS t, {json_text_sql('valid', 'fare_amount')} AS f,
+                   {json_text_sql('valid', 'trip_distance')} AS d
+            FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS valid FROM trip_messages)))
+WHERE len(failed_fields) > 0
+"""
+
+TRIP_DEMAND_BY_HOUR_SQL = f"""
+SELECT dayofweek, hourd, count(*) AS num_of_trips, avg(trip_distance) AS avg_trip_distance,
+       avg({lenient_number_sql('total_amount')}) AS avg_total_amount
+FROM ({CLEAN_TRIPS_SQL}) GROUP BY ALL
+"""
+
 TRIPS_TO_PARTITIONS_SQL = CLEAN_TRIPS_SQL
 
 TRIP_VENDOR_BUCKETS_SQL = f"""

@@ -132,3 +132,24 @@ def test_clean_trip_stream_resumes_and_equals_batch(spark, tables_root, scratch)
     for _ in range(2):  # the second call finds nothing new
         got = trip_streams.clean_trips_job(spark, folder, out=scratch)
     assert rows_of(got.collect()) == rows_of(trips.clean_trips_job(spark, folder).collect())
+
+
+def test_rejected_trips_name_the_failed_fields(spark):
+    values = [
+        _trip(), _trip(passenger_count="8"), _trip(tip_amount=None, trip_distance=...), _trip(fare_amount="nan"),
+        "not json", None, _trip()[:-20], _trip(lpep_pickup_datetime="garbage"),
+    ]
+    out = {r.msg_offset: (r.value, r.failed_fields) for r in trips.rejected_trips(_messages(spark, values)).collect()}
+    every = ["passenger_count", "tip_amount", "fare_amount", "trip_distance"]
+    failed = {1: every[:1], 2: ["tip_amount", "trip_distance"], 3: ["fare_amount"], 4: every, 5: every, 6: every}
+    assert out == {i: (values[i], fields) for i, fields in failed.items()}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_each_trip_is_kept_or_rejected(spark, tables_root, folder):
+    path = f"{tables_root}/{folder}"
+    rejected = assert_matches_sql(trips.rejected_trips_job(spark, path), trips_sql.REJECTED_TRIPS_SQL, path)
+    demand = trips.trip_demand_by_hour_job(spark, path)
+    assert_matches_sql(demand, trips_sql.TRIP_DEMAND_BY_HOUR_SQL, path)
+    kept = sum(r.num_of_trips for r in demand.collect())
+    assert kept + len(rejected) == trips.messages_of(spark, path).count()
