@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +20,15 @@ from tessera.sources import read_table
 EDITS, LONG_LINE, SHORTEST_LINE = 2, 40, 10
 
 
-def segment_keys(line: str, edits: int = EDITS) -> set[int]:
-    """Keys of which two lines share at least one if they differ by at most ``edits`` edits.
+@lru_cache(maxsize=4096)
+def _segments(size: int, edits: int) -> list[tuple[int, int, int]]:
+    """Start, end and label (length and segment) of each substring to key in a line of ``size`` characters.
 
-    A line is split into one segment more than the edits, so one segment survives them
-    all. Its keys name its own segments, and those substrings that can be a segment of a
+    These are the line's own segments and those substrings that can be a segment of a
     line up to ``edits`` characters shorter: edits before and after a segment bound how
-    far it can have moved. Every key holds the length and segment it stands for.
+    far it can have moved.
     """
-    from xxhash import xxh3_64_intdigest
-
-    size, parts, keys = len(line), edits + 1, set()
+    parts, found = edits + 1, []
     for shorter in range(edits + 1):
         whole, start = size - shorter, 0
         for part in range(parts):
@@ -38,10 +36,20 @@ def segment_keys(line: str, edits: int = EDITS) -> set[int]:
             after = parts - 1 - part
             low = max(0, start - part, start + shorter - after)
             high = min(size - width, start + part, start + shorter + after)
-            for at in range(low, high + 1):
-                keys.add(xxh3_64_intdigest(line[at : at + width], whole * parts + part) - (1 << 63))
+            found += [(at, at + width, whole * parts + part) for at in range(low, high + 1)]
             start += width
-    return keys
+    return found
+
+
+def segment_keys(line: str, edits: int = EDITS) -> set[int]:
+    """Keys of which two lines share at least one if they differ by at most ``edits`` edits.
+
+    A line is split into one segment more than the edits, so one segment survives them
+    all. Every key holds the length and segment that its substring stands for.
+    """
+    from xxhash import xxh3_64_intdigest
+
+    return {xxh3_64_intdigest(line[a:b], label) - (1 << 63) for a, b, label in _segments(len(line), edits)}
 
 
 def _alike(a: str, b: str, end: bool) -> int:
