@@ -16,8 +16,8 @@ from tessera.session import materialize
 from tessera.sources import read_table
 
 # Edits between lines that count as the same, for lines of at least LONG_LINE characters.
-# Shorter lines must be equal, and lines under SHORTEST_LINE characters always stay.
-EDITS, LONG_LINE, SHORTEST_LINE = 2, 40, 10
+# Shorter lines must be equal.
+EDITS, LONG_LINE = 2, 40
 
 
 @lru_cache(maxsize=4096)
@@ -98,14 +98,14 @@ def _plain(line: str) -> str:
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, str]]:
-    """Document, line number, node and plain form of each line that can be a duplicate."""
+    """Document, line number, node and plain form of each line that is not blank."""
     from xxhash import xxh3_64_intdigest
 
     for batch in batches:
         for keys, texts in text_rows([batch], "doc_id", "text"):
             for doc_id, text in zip(keys, texts, strict=True):
                 for number, line in enumerate(text.split("\n")):
-                    if len(line := _plain(line)) >= SHORTEST_LINE:
+                    if line := _plain(line):
                         yield doc_id, number, xxh3_64_intdigest(line) - (1 << 63), line
 
 
@@ -153,7 +153,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are the same if they are equal, without regard to case and white space, or if a
     chain of lines of at most two edits each connects them. The first occurrence is that
-    of the lowest document and line.
+    of the lowest document and line. Blank lines are never duplicates.
     """
     places = materialize(docs.mapInArrow(_places, "doc_id long, line int, node long"), "line-places")
     members = docs.mapInArrow(_keys, "bucket long, node long")

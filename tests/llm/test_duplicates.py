@@ -93,7 +93,7 @@ def test_repeated_lines_stay_only_where_they_first_occur(spark):
     ]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.text) for r in got} == {
-        (1, f"{line}\nfirst own line\nok"), (2, "second own line\nok"), (3, other), (4, ""), (5, None), (None, line),
+        (1, f"{line}\nfirst own line\nok"), (2, "second own line"), (3, other), (4, ""), (5, None), (None, line),
         (6, f"short one\n{line[5:]}"),
     }
 
