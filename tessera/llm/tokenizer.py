@@ -2,13 +2,16 @@
 
 Both classes read the library's JSON file and give its ids. Merging goes through
 tiktoken, which is several times faster: a token's id is its merge rank in these files.
-Special tokens' strings are ordinary text.
+Where a text holds the string of an added token, such as an end-of-text mark, that token's
+one id stands there, as the library has it by default.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -37,11 +40,17 @@ def _ranks(model: dict, suffix: str | None) -> dict[bytes, int]:
     return ranks
 
 
+def _added_tokens(spec: dict) -> Callable[[str], re.Match | None]:
+    """Search for the strings of added tokens, in any case because a normalizer may change it."""
+    return re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)", re.IGNORECASE).search
+
+
 class ByteTokenizer:
     """Byte-level BPE: every character counts, a space belongs to the word behind it."""
 
     def __init__(self, tokenizer_file: str) -> None:
         import tiktoken
+        from tokenizers import Tokenizer
 
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
@@ -50,10 +59,15 @@ class ByteTokenizer:
         self._encoding = tiktoken.Encoding(
             "bytes", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=_ranks(spec["model"], None), special_tokens={}
         )
+        self._library = Tokenizer.from_file(tokenizer_file)
+        self._added = _added_tokens(spec)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, each closed by ``end_id``, and the bounds of each text."""
-        ids = [self._encoding.encode_ordinary(text) for text in texts]
+        ids = [
+            self._library.encode(text, add_special_tokens=False).ids if self._added(text) else self._encoding.encode_ordinary(text)
+            for text in texts
+        ]
         for found in ids:
             found.append(end_id)
         bounds = np.concatenate([[0], np.cumsum(list(map(len, ids)), dtype=np.int64)])
@@ -81,7 +95,7 @@ class WordTokenizer:
             "words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={}
         )
         self._library = Tokenizer.from_file(tokenizer_file)
-        self._library.encode_special_tokens = True
+        self._added = _added_tokens(spec)
         self._cache = ChunkCache(self._encode_words)
 
     @staticmethod
@@ -98,7 +112,7 @@ class WordTokenizer:
         """Ids of all words in order, and how many each word has."""
         cut, odd = [], {}
         for i, word in enumerate(words):
-            if WORD_END in word or not (word.isascii() or self._latin(word)):
+            if WORD_END in word or self._added(word) or not (word.isascii() or self._latin(word)):
                 odd[i] = self._library.encode(word, add_special_tokens=False).ids
                 cut.append([])
             else:

@@ -38,9 +38,10 @@ def test_tokenizers_equal_the_library(kind, file):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
-    values, bounds = kind(file).encode(odd_texts(), 7)
-    expected = [e.ids + [7] for e in library.encode_batch(odd_texts(), add_special_tokens=False)]
+    # Made-up texts with the strings of added tokens, alone and inside words.
+    texts = odd_texts() + ["<|endoftext|>", "one <|endoftext|>  two", "a<|endoftext|>b <|startoftext|>é", "<|EndOfText|> <|endoftext|"]
+    values, bounds = kind(file).encode(texts, 7)
+    expected = [e.ids + [7] for e in library.encode_batch(texts, add_special_tokens=False)]
     assert [x.tolist() for x in np.split(values, bounds[1:-1])] == expected
 
 
