@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tessera.session import materialize
 from tessera.sources import read_table
 
-# Words in a k-mer and in its inner substrings, and anchors that a fingerprint keeps.
-KMER, INNER, ANCHORS = 4, 2, 48
+# Words in a k-mer and in its inner substrings.
+KMER, INNER = 4, 2
 WINDOWS = KMER - INNER + 1
+# The low bits of an anchor hold its place. The bit above them is free, to mark the second of two texts.
 POSITION_BITS = 24
+HASH_SHIFT = POSITION_BITS + 1
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -22,12 +24,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """Up to 48 anchors of a text, as longs that hold a hash and the word it stands at.
+    """All anchors of a text, as rising longs that hold a hash and the word it stands at.
 
     A k-mer of words is an anchor if the smallest hash of its inner substrings is at its
     first or last place (a closed syncmer). That depends on the k-mer alone, so an edit
-    changes only the anchors it touches. The anchors of lowest hash are kept, each at its
-    first place. Blanks before the text give short texts k-mers too, and a text without a
+    changes only the anchors it touches. An anchor that recurs is kept at every place.
+    Blanks before the text give short texts k-mers too, and a text without a
     closed syncmer takes all its k-mers. Null counts as empty; equal texts have equal
     fingerprints. Text without spaces between words is one word.
     """
@@ -39,12 +41,10 @@ def fingerprint(text: Column) -> Column:
         closed = F.filter(starts, lambda i: F.least(*inside(i)) == F.least(inner[i], inner[i + WINDOWS - 1]))
         marked = _let(closed, lambda found: F.transform(
             F.when(F.size(found) > 0, found).otherwise(starts),
-            lambda i: F.shiftleft(F.shiftright(F.xxhash64(*inside(i)), POSITION_BITS), POSITION_BITS)
+            lambda i: F.shiftleft(F.shiftright(F.xxhash64(*inside(i)), HASH_SHIFT), HASH_SHIFT)
             + F.least(i, F.lit(last)),
         ))
-        return _let(F.sort_array(marked), lambda s: F.slice(
-            F.filter(s, lambda x, i: (i == 0) | (_anchor(x) != _anchor(s[F.greatest(i - 1, F.lit(0))]))), 1, ANCHORS
-        ))
+        return F.sort_array(marked)
 
     words = F.split(F.translate(F.coalesce(text, F.lit("")), "\n\t\r", "   "), " ")
     return _let(
@@ -59,34 +59,31 @@ def fingerprint(text: Column) -> Column:
 
 
 def _anchor(x: Column) -> Column:
-    return F.shiftright(x, POSITION_BITS)
+    return F.shiftright(x, HASH_SHIFT)
 
 
-def likeness(a: Column, b: Column, drift: int = 100) -> Column:
-    """Estimated share, from 0 to 1, of anchors that two fingerprinted texts have in common.
+def _repeats(s: Column, i: Column) -> Column:
+    """Whether the anchor at ``i`` of a sorted array is that of the place before."""
+    return (i > 0) & (_anchor(s[i]) == _anchor(s[F.greatest(i - 1, F.lit(0))]))
 
-    Of the lowest anchors of both texts together it counts those that both have at
-    matching places: their shift from one text to the other may differ from the median
-    shift by at most ``drift`` words.
-    """
-    offset = (1 << POSITION_BITS) - 1
 
-    def compare(keys_a: Column, keys_b: Column) -> Column:
-        lowest = F.slice(F.sort_array(F.array_union(keys_a, keys_b)), 1, ANCHORS)
-        common = F.array_intersect(F.array_intersect(keys_a, keys_b), lowest)
+def likeness(a: Column, b: Column, drift: int = 100) -> Column:
+    """Share, from 0 to 1, of the different anchors of two fingerprinted texts that both have.
 
-        def aligned(shared: Column) -> Column:
-            place = lambda side: F.transform(
-                F.filter(side, lambda x: F.array_contains(shared, _anchor(x))), lambda x: x.bitwiseAND(F.lit(offset))
-            )
-            shifts = F.sort_array(F.zip_with(place(a), place(b), lambda x, y: x - y))
-            return _let(shifts, lambda s: F.size(
-                F.filter(s, lambda x: F.abs(x - s[F.floor(F.size(s) / 2).cast("int")]) <= drift)
-            ))
+    Anchors count as common at matching places only: their shift from one text to the
+    other, between first places, may differ from the median shift by at most ``drift`` words.
+    """
+    second = 1 << POSITION_BITS
+    firsts = lambda x: F.filter(x, lambda _, i: ~_repeats(x, i))
 
-        return F.when(F.size(common) > 0, _let(common, aligned)).otherwise(0) / F.size(lowest)
+    def compare(both: Column) -> Column:
+        # Sorted together, an anchor of both texts stands twice in a row.
+        shifts = F.filter(F.transform(both, lambda x, i: F.when(_repeats(both, i), x - both[F.greatest(i - 1, F.lit(0))])), F.isnotnull)
+        return _let(F.sort_array(shifts), lambda s: F.size(
+            F.filter(s, lambda x: F.abs(x - F.get(s, F.floor(F.size(s) / 2).cast("int"))) <= drift)
+        ) / (F.size(both) - F.size(s)))
 
-    return _let(F.transform(a, _anchor), lambda x: _let(F.transform(b, _anchor), lambda y: compare(x, y)))
+    return _let(F.sort_array(F.concat(firsts(a), F.transform(firsts(b), lambda x: x + second))), compare)
 
 
 def as_text(anchors: Column) -> Column:

@@ -2,8 +2,9 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tessera.llm.fingerprints import compare_edited
+from tessera.llm.fingerprints import compare_edited, fingerprint, likeness
 from tessera.llm.licenses import MIT, scan_licenses
 from tessera.llm.lines import drop_repeated_lines, segment_keys, within_edits
 from tessera.llm.near_documents import common_in_order, group_documents, keep_one_of_each
@@ -107,6 +108,16 @@ def test_repeated_lines_of_odd_rows(spark):
     assert drop_repeated_lines(no_documents(spark)).count() == 0
 
 
+def test_likeness_of_long_texts_counts_all_anchors(spark):
+    passage = words(50, 60)
+    texts = [" ".join([words(i, 2000), passage, words(i + 10, 2000)]) for i in (51, 52)]
+    table = spark.createDataFrame([tuple(texts)], "a string, b string").select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
+    row = table.select("a", "b", likeness(F.col("a"), F.col("b")).alias("near")).first()
+    a, b = ({x >> 25 for x in side} for side in (row.a, row.b))
+    assert len(row.a) > 2000 and len(a & b) > 25
+    assert row.near == len(a & b) / len(a | b)
+
+
 def test_vectors_against_all_pairs(spark):
     rng, rows = np.random.default_rng(1), []
     for i in range(400):
