@@ -1,11 +1,12 @@
 import random
+import textwrap
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm.fingerprints import compare_edited, fingerprint, likeness
-from tessera.llm.licenses import MIT, scan_licenses
+from tessera.llm.licenses import KNOWN_LICENSES, MIT, scan_licenses
 from tessera.llm.lines import drop_repeated_lines, segment_keys, within_edits
 from tessera.llm.near_documents import common_in_order, group_documents, keep_one_of_each
 from tessera.llm.vectors import link_vectors
@@ -144,6 +145,17 @@ def test_licences_by_canonical_text(spark):
     assert scan_licenses(odd_documents(spark)).count() == 0
 
 
+def test_full_and_wrapped_licences(spark):
+    texts = dict(reversed(KNOWN_LICENSES))  # the first text of each licence
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"]
+    rows = [(i, texts[name].replace("\n", "\n    ")) for i, name in enumerate(names)]
+    notice = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+    notice += "the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version."
+    rows += [(10, f"own words\n{notice}\nmore words"), (11, f"own words\n\n{textwrap.fill(MIT, 60)}\n\nmore words"), (12, notice[:-9])]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [*((i, 0, name) for i, name in enumerate(names)), (10, 2, "GPL-2.0"), (11, 3, "MIT")]
+
+
 def test_fingerprints_follow_edits(spark):
     rows = [(i * 7, words(i % 38, 150)) for i in range(40)]
     got = {r.doc_id: r for r in compare_edited(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
