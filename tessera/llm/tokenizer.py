@@ -9,7 +9,6 @@ one id stands there, as the library has it by default.
 from __future__ import annotations
 
 import json
-import re
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
@@ -40,9 +39,12 @@ def _ranks(model: dict, suffix: str | None) -> dict[bytes, int]:
     return ranks
 
 
-def _added_tokens(spec: dict) -> Callable[[str], re.Match | None]:
-    """Search for the strings of added tokens, in any case because a normalizer may change it."""
-    return re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)", re.IGNORECASE).search
+def _added_tokens(spec: dict) -> Callable[[str], bool]:
+    """Whether a text holds the string of an added token."""
+    if any(t["normalized"] for t in spec["added_tokens"]):
+        raise ValueError("added tokens that are looked for in normalised text are not supported")
+    strings = [t["content"] for t in spec["added_tokens"]]
+    return lambda text: any(s in text for s in strings)
 
 
 class ByteTokenizer:
@@ -110,9 +112,9 @@ class WordTokenizer:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and how many each word has."""
-        cut, odd = [], {}
+        cut, odd, marked = [], {}, self._added("\n".join(words))
         for i, word in enumerate(words):
-            if WORD_END in word or self._added(word) or not (word.isascii() or self._latin(word)):
+            if WORD_END in word or (marked and self._added(word)) or not (word.isascii() or self._latin(word)):
                 odd[i] = self._library.encode(word, add_special_tokens=False).ids
                 cut.append([])
             else:
