@@ -96,6 +96,10 @@ class PieceCodec:
         values, bounds = encode_texts(texts, self._words, self._cache)
         return np.split(values, bounds[1:-1])
 
+    def token_bytes(self) -> list[bytes]:
+        """What each id spells; nothing for ids that no text has."""
+        return self._bytes
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text that the ids spell, without the space that encoding puts in front."""
         text = b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")

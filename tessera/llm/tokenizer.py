@@ -39,6 +39,11 @@ def _ranks(model: dict, suffix: str | None) -> dict[bytes, int]:
     return ranks
 
 
+def byte_ranks(model: dict) -> dict[bytes, int]:
+    """Bytes and id of every token of a byte-level model."""
+    return _ranks(model, None)
+
+
 def _added_tokens(spec: dict) -> Callable[[str], bool]:
     """Whether a text holds the string of an added token."""
     if any(t["normalized"] for t in spec["added_tokens"]):
