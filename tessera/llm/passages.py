@@ -179,7 +179,8 @@ def _cut(length: int):
 def _repeated(rows: DataFrame, last: bool) -> DataFrame:
     """Ranges of runs, for each document, whose key another document (at last: one of a smaller id) has too."""
     found = rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    both = rows.join(found.select("key", "low"), "key")
+    # Stored, so that the join reads it as it is and a frequent key's rows can be dealt to several tasks.
+    both = rows.join(broadcast_if_small(materialize(found.select("key", "low"), "repeated-keys")), "key")
     places = (both.where("doc_id > low") if last else both).select("doc_id", "place")
     sorted_places = places.repartition("doc_id").sortWithinPartitions("doc_id", "place")
     ranges = sorted_places.mapInArrow(_ranges, "doc_id long, copy long, first int, last int")
@@ -202,7 +203,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = PASSAGE, key: str = "d
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     again = rows.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("again"))
-    again = broadcast_if_small(materialize(again, "repeated-keys"))
+    again = broadcast_if_small(materialize(again, "shared-ids"))
     copy = F.when(F.col("again"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")) % (1 << 31)).otherwise(0)
     rows = rows.join(again, "doc_id", "left").select("doc_id", copy.alias("copy"), "text")
 
