@@ -180,7 +180,7 @@ def _repeated(rows: DataFrame, last: bool) -> DataFrame:
     """Ranges of runs, for each document, whose key another document (at last: one of a smaller id) has too."""
     found = rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     # Stored, so that the join reads it as it is and a frequent key's rows can be dealt to several tasks.
-    both = rows.join(broadcast_if_small(materialize(found.select("key", "low"), "repeated-keys")), "key")
+    both = rows.join(materialize(found.select("key", "low"), "repeated-keys"), "key")
     places = (both.where("doc_id > low") if last else both).select("doc_id", "place")
     sorted_places = places.repartition("doc_id").sortWithinPartitions("doc_id", "place")
     ranges = sorted_places.mapInArrow(_ranges, "doc_id long, copy long, first int, last int")
