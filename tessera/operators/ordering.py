@@ -7,8 +7,8 @@ without ever gathering a group in one place:
 
 1. Range-partition and sort the rows by (group, order). Range bounds are sampled over
    the whole key, so a hot group is split over many tasks.
-2. Number the sorted rows with ``monotonically_increasing_id`` and store them. Only
-   running sums and neighbours need a scan of each sorted partition (``mapInArrow``).
+2. Number the sorted rows with ``monotonically_increasing_id`` and store them. Running sums
+   and neighbours are window functions over (partition, group), which splits a hot group.
 3. Summarise each (partition, group) segment into a small table, turn it into per-segment
    offsets (a window over at most #partitions rows per group) and join the offsets back.
 """
@@ -19,10 +19,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tessera.operators.joins import broadcast_if_small
-from tessera.operators.partition_scan import neighbour_scan, running_scan
+from tessera.operators.joins import broadcast_if_small, null_safe_join
 from tessera.session import materialize
 
 POS = "_pos"
@@ -62,13 +60,10 @@ def ordered_positions(
     """
     by = list(by)
     running = list(running)
-    numbered = _numbered(df, by, order, partitions)
-    if running:
-        fields = list(numbered.schema.fields)
-        for v in running:
-            fields += [StructField(f"_run_sum_{v}", DoubleType()), StructField(f"_run_cnt_{v}", LongType())]
-        numbered = numbered.mapInArrow(running_scan(by, running), StructType(fields))
-    scanned = _with_part(materialize(numbered, "ordered-rows"))
+    scanned = _with_part(materialize(_numbered(df, by, order, partitions), "ordered-rows"))
+    upto = Window.partitionBy("_part", *by).orderBy(ROW).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {f"_run_sum_{v}": F.coalesce(F.sum(F.col(v).cast("double")).over(upto), F.lit(0.0)) for v in running}
+    scanned = scanned.withColumns(sums | {f"_run_cnt_{v}": F.count(v).over(upto) for v in running})
 
     seg_aggs = [F.min(ROW).alias("_seg_first"), F.count("*").alias("_seg_rows")]
     for v in running:
@@ -161,46 +156,45 @@ def neighbours(
 ) -> DataFrame:
     """Attach ``value`` of the rows ``offsets`` places before (lag) and after (lead).
 
-    The per-partition scan fills every neighbour that lies in the same partition. Only
-    rows within ``max(offsets)`` of a segment edge can have a neighbour elsewhere; those
-    edge rows (a few per partition and group) are completed from a small table of edge
-    rows keyed by global position. No full-size shuffle follows the range sort.
+    Windows over (partition, group) find every neighbour in the same partition. Only rows
+    within ``max(offsets)`` places of such a segment's edge can have one elsewhere. These few
+    rows are looked at once more by themselves, where the rows of both sides of an edge
+    are neighbours.
     """
-    by = list(by)
-    offsets = list(offsets)
-    depth = max(offsets)
-    lag_names = [f"{prefix[0]}{d}" for d in offsets]
-    lead_names = [f"{prefix[1]}{d}" for d in offsets]
-    shifts = {name: sign * d for sign, names in ((-1, lag_names), (1, lead_names)) for name, d in zip(names, offsets)}
-    numbered = _numbered(df, by, order, partitions)
-    added = [StructField(name, df.schema[value].dataType) for name in shifts]
-    schema = StructType(numbered.schema.fields + added)
-    scanned = _with_part(materialize(numbered.mapInArrow(neighbour_scan(by, value, shifts), schema), "neighbour-scan"))
-    segments = scanned.groupBy("_part", *by).agg(F.min(ROW).alias("_seg_first"), F.count("*").alias("_seg_rows"))
-    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    seg_offsets = materialize(
-        segments.select(
-            "_part", *[F.col(c).alias(f"_o_{c}") for c in by], "_seg_first", "_seg_rows",
-            F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_off_rows"),
-        ),
-        "neighbour-offsets",
+    by, depth = list(by), max(offsets)
+    shifts = {f"{name}{d}": (shift, d) for name, shift in zip(prefix, (F.lag, F.lead)) for d in offsets}
+    rows = _with_part(materialize(_numbered(df, by, order, partitions), "ordered-rows"))
+    segment = Window.partitionBy("_part", *by)
+    inside = segment.orderBy(ROW)
+    found = rows.withColumns(
+        {name: shift(value, d).over(inside) for name, (shift, d) in shifts.items()}
+        | {"_seq": F.row_number().over(inside), "_left": F.count("*").over(segment) - F.row_number().over(inside)}
     )
-    cond = [scanned["_part"] == seg_offsets["_part"]] + [scanned[c].eqNullSafe(seg_offsets[f"_o_{c}"]) for c in by]
-    placed = scanned.join(broadcast_if_small(seg_offsets), cond, "inner").select(
-        *[scanned[c] for c in scanned.columns], (F.col(ROW) - F.col("_seg_first") + 1).alias("_seq"), "_off_rows", "_seg_rows"
-    ).withColumn(POS, F.col("_seq") + F.col("_off_rows"))
-    on_edge = (F.col("_seq") <= depth) | (F.col("_seq") > F.col("_seg_rows") - depth)
-    result_cols = list(df.columns) + lag_names + lead_names
-    inner = placed.where(~on_edge).select(*result_cols)
-    edges = materialize(placed.where(on_edge), "neighbour-edges")
-    lookup = broadcast_if_small(edges.select(*[F.col(c).alias(f"_e_{c}") for c in by], F.col(POS).alias("_e_pos"), F.col(value).alias("_e_v")))
-    fixed = edges
-    for sign, names in ((-1, lag_names), (1, lead_names)):
-        for d, name in zip(offsets, names):
-            side = lookup.select(*[F.col(f"_e_{c}").alias(f"_n_{c}") for c in by], F.col("_e_pos").alias("_n_pos"), F.col("_e_v").alias("_n_v"))
-            match = [fixed[c].eqNullSafe(side[f"_n_{c}"]) for c in by] + [side["_n_pos"] == fixed[POS] + sign * d]
-            crossing = (F.col("_seq") <= d) if sign < 0 else (F.col("_seq") > F.col("_seg_rows") - d)
-            fixed = fixed.join(side, match, "left").withColumn(
-                name, F.when(crossing, F.col("_n_v")).otherwise(F.col(name))
-            ).drop(*[f"_n_{c}" for c in by], "_n_pos", "_n_v")
-    return inner.unionByName(fixed.select(*result_cols))
+    found = materialize(found, "neighbours")
+    on_edge = (F.col("_seq") <= depth) | (F.col("_left") < depth)
+    whole = Window.partitionBy(*by).orderBy(ROW)
+    crossing = {name: F.col("_seq") <= d if shift is F.lag else F.col("_left") < d for name, (shift, d) in shifts.items()}
+    fixed = found.where(on_edge).withColumns(
+        {name: F.when(crossing[name], shift(value, d).over(whole)).otherwise(F.col(name)) for name, (shift, d) in shifts.items()}
+    )
+    columns = [*df.columns, *shifts]
+    return found.where(~on_edge).select(*columns).unionByName(fixed.select(*columns))
+
+
+def greatest_before(df: DataFrame, by: Sequence[str], at: str, value: Column, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the group's rows whose ``at`` (a long, never null) is smaller.
+
+    With a struct that begins with ``at``, this is an as-of join: the last earlier row that has
+    a value. Null keys form their own group. Rows are split by ranges of group and ``at``, so
+    a hot group is many tasks' work; each gets what the ranges before it hold from a small table.
+    """
+    by, n_parts = list(by), partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn("_value", value).repartitionByRange(n_parts, *[F.col(c) for c in by], F.col(at))
+    rows = materialize(ranged.withColumn("_part", F.spark_partition_id()), "ranges-of-time")
+    earlier = Window.partitionBy("_part", *by).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    parts = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    highest = rows.groupBy("_part", *by).agg(F.max("_value").alias("_highest"))
+    carried = highest.select("_part", *by, F.max("_highest").over(parts).alias("_carried")).where("_carried is not null")
+    carried = broadcast_if_small(materialize(carried, "carried-values"))
+    joined = null_safe_join(rows.withColumn("_found", F.max("_value").over(earlier)), carried, ["_part", *by], "left", null_safe=by)
+    return joined.select(*df.columns, F.greatest("_found", "_carried").alias(name))
