@@ -89,3 +89,18 @@ def role_join(
         side = dim.select(F.col(dim_key).alias(f"__k_{fact_col}"), *[F.col(s).alias(t) for s, t in renames.items()])
         out = out.join(side, out[fact_col] == side[f"__k_{fact_col}"], how).drop(f"__k_{fact_col}")
     return out
+
+
+def join_periods(
+    events: DataFrame, periods: DataFrame, by: Sequence[str], at: str, start: str, end: str, bucket_seconds: int = 3600
+) -> DataFrame:
+    """Events with each period of the same ``by`` keys that holds their time; both ends are included.
+
+    A range join without comparing everything: a period is copied to the stretches of
+    ``bucket_seconds`` that it touches, and an event looks in its own. Choose a stretch of
+    about a usual period's length.
+    """
+    bucket = lambda c: F.floor(F.unix_seconds(F.col(c)) / bucket_seconds)
+    touched = periods.withColumn("_bucket", F.explode(F.sequence(bucket(start), bucket(end))))
+    joined = events.withColumn("_bucket", bucket(at)).join(touched, [*by, "_bucket"])
+    return joined.where(F.col(at).between(F.col(start), F.col(end))).drop("_bucket")

@@ -206,6 +206,45 @@ def delay_by_carrier(dated: DataFrame) -> DataFrame:
     )
 
 
+def delay_subtotals(dated: DataFrame) -> DataFrame:
+    """Flights and mean delays by carrier, departure airport and month, with every subtotal and the total.
+
+    A flag for each column says whether a row covers all its values, which tells a subtotal
+    from a real null. Flights are summed per finest group first, so only these few rows are
+    copied to the eight levels; the means stay means over single flights.
+    """
+    keys = {"Carrier": "all_carriers", "origin_airport_id": "all_airports", "month": "all_months"}
+    finest = dated.withColumn("month", F.trunc("flight_date", "month").cast("date")).groupBy(*keys).agg(
+        F.count("*").alias("flights"),
+        *[f(c).alias(f"{name}_{c}") for c in ("dep_delay", "arr_delay") for name, f in (("sum", F.sum), ("known", F.count))],
+    )
+    return finest.cube(*keys).agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in keys.items()], F.sum("flights").alias("num_of_flights"),
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"known_{c}")).alias(f"avg_{c}") for c in ("dep_delay", "arr_delay")],
+    )
+
+
+def daily_delay_sketches(dated: DataFrame, size: int = 1_000) -> DataFrame:
+    """One quantile sketch of the arrival delays per carrier and day, and how many flights it holds.
+
+    Sketches of any days merge into one. With ``size`` 1,000 a quantile is off by about a
+    third of a percentage point of rank.
+    """
+    return dated.where("arr_delay is not null").groupBy("Carrier", "flight_date").agg(
+        F.count("*").alias("flights"), F.kll_sketch_agg_bigint(F.col("arr_delay").cast("bigint"), size).alias("sketch")
+    )
+
+
+def delay_percentiles(sketches: DataFrame, size: int = 1_000) -> DataFrame:
+    """Usual and extreme arrival delays per carrier and month, from the daily sketches alone."""
+    months = sketches.groupBy("Carrier", F.trunc("flight_date", "month").cast("date").alias("month")).agg(
+        F.sum("flights").alias("num_of_flights"), F.kll_merge_agg_bigint("sketch", size).alias("sketch")
+    )
+    shares = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
+    quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("int").alias(name) for name, share in shares.items()]
+    return months.select("Carrier", "month", "num_of_flights", *quantiles)
+
+
 def delay_ranks(dated: DataFrame) -> DataFrame:
     """Every ranking measure of arrival delay within each carrier (skew-safe)."""
     tie_break = ["flight_date", "origin_airport_id", "dest_airport_id", "dep_delay", "day_of_month", "day_of_week"]
@@ -325,3 +364,14 @@ def unmatched_by_carrier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capitalize_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return capitalize_cities(_airports(spark, data_dir))
+
+
+def delay_subtotals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delays at every level from single carriers, airports and months up to all flights."""
+    return delay_subtotals(dated_flights(spark, data_dir, reused=False))
+
+
+def delay_percentiles_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the daily delay sketches and make the months from them."""
+    sketches = daily_delay_sketches(dated_flights(spark, data_dir, reused=False))
+    return delay_percentiles(overwrite_parquet(sketches, out or work_path(spark, "daily-delay-sketches")))

@@ -205,3 +205,11 @@ UNMATCHED_BY_CARRIER_SQL = f"""
 SELECT source_of_data, Carrier, count(*) AS num_of_rows FROM ({RECONCILED_FLIGHTS_SQL})
 WHERE source_of_data IS NOT NULL GROUP BY source_of_data, Carrier
 """
+
+DELAY_SUBTOTALS_SQL = f"""
+SELECT Carrier, origin_airport_id, month, grouping(Carrier) = 1 AS all_carriers,
+       grouping(origin_airport_id) = 1 AS all_airports, grouping(month) = 1 AS all_months,
+       count(*) AS num_of_flights, avg(dep_delay) AS avg_dep_delay, avg(arr_delay) AS avg_arr_delay
+FROM (SELECT *, CAST(date_trunc('month', flight_date) AS DATE) AS month FROM ({DATED_FLIGHTS_SQL}))
+GROUP BY CUBE (Carrier, origin_airport_id, month)
+"""

@@ -66,3 +66,7 @@ FROM (SELECT {json_text_sql('value', 'payment_type')} AS key, {json_text_sql('va
       FROM trip_messages WHERE json_valid(value))
 WHERE key IS NOT NULL GROUP BY key ORDER BY doc_count DESC, key LIMIT 10
 """
+
+UNIQUE_TRIPS_SQL = CLEAN_TRIPS_SQL.replace("trip_messages", "(SELECT DISTINCT value FROM trip_messages)")
+
+NEW_TRIPS_SQL = CLEAN_TRIPS_SQL.replace("trip_messages", "(SELECT * FROM trip_messages WHERE arrived_at >= TIMESTAMP '2026-03-08')")

@@ -67,9 +67,27 @@ def parquet_sink(stream: DataFrame, path: str, checkpoint: str, partition_by: li
     return writer
 
 
-def console_sink(stream: DataFrame, mode: str = "append", truncate: bool = True) -> DataStreamWriter:
-    """Print each micro-batch (for watching a job by hand)."""
-    return stream.writeStream.format("console").option("truncate", str(truncate).lower()).outputMode(mode)
+def console_sink(stream: DataFrame, path: str, checkpoint: str, rows: int = 20) -> DataStreamWriter:
+    """Store each micro-batch under its id and print its first rows, for watching a job by hand."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        print(f"Batch {batch_id}")
+        batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/batch_id={batch_id}").show(rows, truncate=False)
+
+    return for_each_batch(stream, write_batch, checkpoint)
+
+
+def begin_at_latest(stream: DataFrame, checkpoint: str) -> None:
+    """On the first start, mark what the source holds as done, without reading it.
+
+    A query that then runs with the same checkpoint sees only what arrives later. Where the
+    checkpoint has offsets already, nothing is skipped.
+    """
+    jvm = stream.sparkSession._jvm
+    offsets = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/offsets")
+    if not offsets.getFileSystem(stream.sparkSession._jsc.hadoopConfiguration()).exists(offsets):
+        run(for_each_batch(stream, lambda batch, batch_id: None, checkpoint))
 
 
 def jdbc_sink(stream: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str) -> DataStreamWriter:

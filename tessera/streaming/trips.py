@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tessera.plans.trips import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, clean_trips, trip_documents
 from tessera.session import work_path
-from tessera.streaming.runner import AVAILABLE_NOW, jdbc_sink, parquet_sink, run
-from tessera.streaming.topics import stream_table
+from tessera.streaming.runner import AVAILABLE_NOW, begin_at_latest, console_sink, jdbc_sink, parquet_sink, run
+from tessera.sources.files import read_table
+from tessera.streaming.surges import rocksdb_state
+from tessera.streaming.topics import FolderTopic, stream_table
 
 MESSAGE_SCHEMA = "msg_offset bigint, arrived_at timestamp, value string"
 
@@ -44,6 +46,22 @@ def documents_to_parquet(messages: DataFrame, path: str, checkpoint: str, every:
     return run(parquet_sink(trip_documents(messages), path, checkpoint), every)
 
 
+def watch_trips(messages: DataFrame, path: str, checkpoint: str, every: str | None = AVAILABLE_NOW):
+    """Print the cleaned trips of each micro-batch and keep them under ``path``."""
+    return run(console_sink(clean_trips(messages), path, checkpoint), every)
+
+
+def unique_trips(messages: DataFrame, path: str, checkpoint: str, every: str | None = AVAILABLE_NOW):
+    """Store each cleaned trip once, however often and however far apart its message arrives.
+
+    Spark's state keeps a digest of every different message for good, so there is no
+    watermark; it lies in RocksDB, outside the executors' heap.
+    """
+    once = messages.withColumn("_digest", F.unhex(F.sha2("value", 256))).dropDuplicates(["_digest"])
+    with rocksdb_state(messages.sparkSession):
+        return run(parquet_sink(clean_trips(once), path, checkpoint), every)
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -69,3 +87,25 @@ def ingest_trip_documents_job(spark: SparkSession, data_dir: str, out: str | Non
     root = out or work_path(spark, "trip-documents")
     documents_to_parquet(stream_table(spark, data_dir, "trip_messages", MESSAGE_SCHEMA), f"{root}/data", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/data")
+
+
+def watch_new_trips_job(spark: SparkSession, data_dir: str, start: str = "2026-03-08 00:00:00") -> DataFrame:
+    """Watch a topic that is in use: only trips whose messages arrive from ``start`` on.
+
+    Earlier messages are on the topic when the watch begins, the others follow.
+    """
+    root = work_path(spark, "watched-trips")
+    topic, messages = FolderTopic(f"{root}/trip-topic"), read_table(spark, data_dir, "trip_messages")
+    later = F.col("arrived_at") >= F.to_timestamp(F.lit(start))
+    topic.publish(messages.where(~later))
+    begin_at_latest(topic.stream(spark), f"{root}/_checkpoint")
+    topic.publish(messages.where(later))
+    watch_trips(topic.stream(spark), f"{root}/data", f"{root}/_checkpoint")
+    return spark.read.schema(CLEAN_TRIP_SCHEMA).parquet(f"{root}/data").select(*CLEAN_TRIP_COLUMNS)
+
+
+def unique_trips_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the trip messages of a data folder into a table that has each trip once; return it read back."""
+    root = out or work_path(spark, "unique-trips")
+    unique_trips(stream_table(spark, data_dir, "trip_messages", MESSAGE_SCHEMA), f"{root}/data", f"{root}/_checkpoint")
+    return spark.read.schema(CLEAN_TRIP_SCHEMA).parquet(f"{root}/data")

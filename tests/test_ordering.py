@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import neighbours, ordered_positions, rank_measures
+from tessera.operators.ordering import greatest_before, neighbours, ordered_positions, rank_measures
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +102,14 @@ def test_nan_null_and_large_ids_stay_as_they_are(spark):
     got = neighbours(df, ["g"], order, "id", offsets=(1,)).select("id", "lag_1", "lead_1")
     expected = df.select("id", F.lag("id").over(w), F.lead("id").over(w))
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, expected.collect()), key=key)
+
+
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_greatest_before_is_the_last_earlier_row_that_has_a_value(spark, partitions):
+    rng = random.Random(partitions)
+    rows = [(i, rng.choice([1, 1, 1, 2, None]), rng.randrange(120), rng.choice([None, rng.randrange(9)])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, g int, at long, v int")
+    value = F.when(F.col("v").isNotNull(), F.struct("at", "id", "v"))
+    got = {r.id: r.last and tuple(r.last) for r in greatest_before(df, ["g"], "at", value, "last", partitions).collect()}
+    earlier = lambda r: [(s[2], s[0], s[3]) for s in rows if s[1] == r[1] and s[2] < r[2] and s[3] is not None]
+    assert got == {r[0]: max(earlier(r), default=None) for r in rows}

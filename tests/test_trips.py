@@ -6,7 +6,7 @@ from tessera.plans import trips, trips_sql
 from tessera.streaming import trips as trip_streams
 from tessera.streaming.runner import for_each_batch, run
 from tessera.streaming.topics import stream_table
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, duckdb_rows, rows_of
 
 MESSAGES = "msg_offset bigint, arrived_at timestamp, value string"
 
@@ -153,3 +153,19 @@ def test_each_trip_is_kept_or_rejected(spark, tables_root, folder):
     assert_matches_sql(demand, trips_sql.TRIP_DEMAND_BY_HOUR_SQL, path)
     kept = sum(r.num_of_trips for r in demand.collect())
     assert kept + len(rejected) == trips.messages_of(spark, path).count()
+
+
+def test_only_trips_after_the_start_are_watched(spark, tables_root, capfd):
+    path = f"{tables_root}/sf0.01"
+    assert_matches_sql(trip_streams.watch_new_trips_job(spark, path), trips_sql.NEW_TRIPS_SQL, path)
+    assert "vendorid" in capfd.readouterr().out  # printed for the one who watches
+
+
+def test_each_trip_is_stored_once_across_triggers(spark, tables_root, scratch):
+    path = f"{tables_root}/sf0.01"
+    table = spark.read.parquet(f"{path}/trip_messages.parquet")
+    for _ in range(2):  # every message is sent again after a restart
+        table.write.mode("append").parquet(f"{scratch}/topic")
+        messages = spark.readStream.schema(trip_streams.MESSAGE_SCHEMA).parquet(f"{scratch}/topic")
+        trip_streams.unique_trips(messages, f"{scratch}/trips", f"{scratch}/ckpt")
+        assert rows_of(spark.read.parquet(f"{scratch}/trips").collect()) == duckdb_rows(trips_sql.UNIQUE_TRIPS_SQL, path)
