@@ -126,19 +126,15 @@ def compare_edited(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     texts = docs.select(F.col(key).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     following = materialize(next_keys(texts, "doc_id", F.length("text")), "next-keys").distinct()
-    wanted = following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), F.col("size"))
-    heads = texts.join(wanted, "doc_id").select(
-        F.col("for_id").alias("doc_id"),
-        F.expr("substring(text, 1, cast(floor(size / 3) as int))").alias("head"),
-        fingerprint(F.col("text")).alias("next_print"),
-    )
-    kept = F.expr("substring(text, 1, cast(length(text) - floor(length(text) / 3) as int))")
+    wanted = following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"))
+    # The next text itself is sent, because it takes less space than its fingerprint.
+    heads = texts.join(wanted, "doc_id").select(F.col("for_id").alias("doc_id"), F.col("text").alias("next_text"))
+    edited = "concat(substring(text, 1, length(text) - {0}), substring(next_text, 1, {0}))".format("cast(floor(length(text) / 3) as int)")
+    both = texts.join(heads, "doc_id").withColumn("edited", F.expr(edited))
     # A one-row generator keeps each fingerprint from being computed again where it is used.
-    both = texts.join(heads, "doc_id").withColumn("edited", F.concat(kept, "head"))
-    prints = F.inline(F.array(F.struct(fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("changed"))))
-    both = both.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "next_print", prints
-    )
+    names = {"text": "own", "edited": "changed", "next_text": "next_print"}
+    prints = F.inline(F.array(F.struct(*[fingerprint(F.col(c)).alias(name) for c, name in names.items()])))
+    both = both.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), prints)
     return both.select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),

@@ -1,8 +1,11 @@
+import hashlib
 import random
 import textwrap
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from tessera.llm.fingerprints import compare_edited, fingerprint, likeness
@@ -164,3 +167,26 @@ def test_fingerprints_follow_edits(spark):
     odd = compare_edited(odd_documents(spark)).collect()
     assert {r.doc_id for r in odd} == set(range(1, 14)) and all(0 <= r.near_next <= 1 for r in odd)
     assert compare_edited(no_documents(spark)).count() == 0
+
+
+def anchors_by_hand(text):
+    """Closed syncmers of four words with substrings of two, as rising numbers of hash and place."""
+    digest = lambda parts: reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed % (1 << 64)), parts, 42)
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    split = [""] * 3 + text.translate(str.maketrans("\n\t\r", "   ")).split(" ")
+    inner = [signed(digest([a.encode(), b.encode()])) for a, b in zip(split, split[1:])]
+    starts = range(len(inner) - 2)
+    closed = [i for i in starts if min(inner[i : i + 3]) in (inner[i], inner[i + 2])] or list(starts)
+    return sorted((signed(digest([x.to_bytes(8, "little", signed=True) for x in inner[i : i + 3]])) >> 25 << 25) + i for i in closed)
+
+
+def test_anchors_and_edited_texts_equal_those_made_by_hand(spark):
+    rows = [(i, words(i, i * 3) + ("\n" + words(i, 4)) * (i % 3)) for i in range(30)] + [(40, ""), (41, "é 😀"), (42, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r for r in docs.select("doc_id", fingerprint(F.col("text")).alias("found")).collect()}
+    assert {i: r.found for i, r in got.items()} == {i: anchors_by_hand(t or "") for i, t in rows}
+    falling = sorted(((i, t or "") for i, t in rows), reverse=True)
+    edited = {r.doc_id: r.edited_sha256 for r in compare_edited(docs).collect()}
+    for (i, text), (_, following) in zip(falling, falling[1:] + falling[:1]):
+        cut = len(text) // 3
+        assert edited[i] == hashlib.sha256((text[: len(text) - cut] + following[:cut]).encode()).hexdigest()
