@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,26 +43,46 @@ def _verify(prepare: Callable[[], Prepare], similar: Similar):
     return run
 
 
+PAIR_OF_BLOCKS = ["bucket", "_first", "_second"]
+COMPARED = ["_block", "node", "component", "buckets", "text"]
+
+
 def _compare(prepare: Callable[[], Prepare], similar: Similar):
-    """Links that join different components, among two blocks of one bucket.
+    """Links that join different components, among two blocks of one bucket, for rows sorted by these.
 
-    A pair that shares several buckets is compared in the lowest of them.
+    A pair that shares several buckets is compared in the lowest of them. Most buckets have
+    a few rows, so many are read from one batch; at most two blocks are held.
     """
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        texts, part = prepare()(group["text"].tolist()), group["component"].tolist()
-        block, nodes, links = group["_block"].tolist(), group["node"].tolist(), []
-        meet, here = {group["_first"].iloc[0], group["_second"].iloc[0]}, group["bucket"].iloc[0]
-        lower = [{x for x in own if x < here} for own in group["buckets"]]
+    def links(group: tuple, rows: list[tuple], ready: Prepare) -> Iterator[tuple[int, int]]:
+        here, *blocks = group
+        block, nodes, part, own, texts = map(list, zip(*rows, strict=True))
+        meet, texts = set(blocks), ready(texts)
+        lower = [{x for x in found if x < here} for found in own]
         for i in range(len(nodes)):
             for j in range(i):
                 if part[i] == part[j] or {block[i], block[j]} != meet or not lower[i].isdisjoint(lower[j]):
                     continue
                 if similar(texts[i], texts[j]):
-                    links.append((nodes[i], nodes[j]))
+                    yield nodes[i], nodes[j]
                     joined = part[j]
                     part = [part[i] if p == joined else p for p in part]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready, group, rows = prepare(), None, []
+        out = lambda found: pa.record_batch([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            keys = zip(*(batch.column(c).to_pylist() for c in PAIR_OF_BLOCKS), strict=True)
+            for key, row in zip(keys, zip(*(batch.column(c).to_pylist() for c in COMPARED), strict=True), strict=True):
+                if key != group:
+                    if rows:
+                        found += links(group, rows, ready)
+                    group, rows = key, []
+                rows.append(row)
+            yield out(found)
+        if rows:
+            yield out(list(links(group, rows, ready)))
 
     return run
 
@@ -97,5 +116,6 @@ def link_buckets(members: DataFrame, texts: DataFrame, prepare: Callable[[], Pre
     placed = materialize(placed.join(mixed.where("low < high").select("bucket"), "bucket"), "mixed-buckets")
     own = placed.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))  # few: a node has a fixed number of keys
     blocks = block_pairs(placed, ["bucket"], "node", BLOCK_ROWS).join(texts.join(own, "node"), "node")
-    more = blocks.groupBy("bucket", "_first", "_second").applyInPandas(_compare(prepare, similar), "a long, b long")
+    blocks = blocks.select(*PAIR_OF_BLOCKS, *COMPARED).repartition(*PAIR_OF_BLOCKS).sortWithinPartitions(*PAIR_OF_BLOCKS)
+    more = blocks.mapInArrow(_compare(prepare, similar), "a long, b long")
     return links.union(more)

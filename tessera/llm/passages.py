@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,18 @@ BASE = 0xD1342543DE82EF95
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+@lru_cache(maxsize=8)
+def _all_powers(base: int, count: int) -> np.ndarray:
     found = np.full(count, base, np.uint64)
     found[:1] = 1
     return np.cumprod(found)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers; those of the sizes that recur are kept."""
+    return _all_powers(base, max(1 << 16, 1 << count.bit_length()))[:count]
+
+
 def _over(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """``combine`` over every run of ``length`` neighbours, doubling what is known in each step."""
     have = 1
@@ -60,10 +67,19 @@ class Words:
         self.text_ends = np.cumsum([len(r) for r in raw], dtype=np.int64)
         edges = np.flatnonzero(np.diff(SPACES[self.data], prepend=True))
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.text = np.searchsorted(self.text_ends, self.starts, side="right")
-        self.counts = np.bincount(self.text, minlength=len(texts))
-        self.last = np.cumsum(self.counts)  # one past the last word of each text
+        self.last = np.searchsorted(self.starts, self.text_ends)  # one past the last word of each text
+        self.counts = np.diff(self.last, prepend=0)
+        self.text = np.repeat(np.arange(len(texts)), self.counts)
         self.hashes = self._hashes()
+        self._sums: np.ndarray | None = None
+
+    def spans(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hash of each run of words from ``first`` up to ``last``."""
+        if self._sums is None:
+            self._sums = np.zeros(len(self.hashes) + 1, np.uint64)
+            np.cumsum(self.hashes * _powers(BASE, len(self.hashes)), out=self._sums[1:])
+            self._back = _powers(INVERSE, len(self.hashes) + 1)
+        return _mix((self._sums[last] - self._sums[first]) * self._back[first])
 
     def _hashes(self) -> np.ndarray:
         """A polynomial of each word's bytes, from running sums over pieces that end between words."""

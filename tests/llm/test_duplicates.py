@@ -1,6 +1,7 @@
 import hashlib
 import random
 import textwrap
+import time
 from functools import reduce
 from itertools import combinations
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.fingerprints import compare_edited, fingerprint, likeness
 from tessera.llm.licenses import KNOWN_LICENSES, MIT, scan_licenses
-from tessera.llm.lines import drop_repeated_lines, segment_keys, within_edits
+from tessera.llm import lines
+from tessera.llm.lines import Lines, drop_repeated_lines, within_edits, word_edits
 from tessera.llm.near_documents import common_in_order, group_documents, keep_one_of_each
 from tessera.llm.vectors import link_vectors
 from tests.llm.odd_rows import no_documents, odd_documents, words
@@ -79,15 +81,67 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_segment_keys_and_banded_distance_against_brute_force():
+def test_banded_distance_against_brute_force(monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK", 5)
     rng = random.Random(3)
     for _ in range(2000):
         a = "".join(rng.choice("abcd") for _ in range(rng.randint(4, 18)))
         b = a[: rng.randint(0, 3)] + rng.choice(["", "a"]) + a[rng.randint(0, 4) :]
-        for edits in (1, 2, 3):
-            close = edit_distance(a, b) <= edits
-            assert within_edits(a, b, edits) == close
-            assert not close or min(len(a), len(b)) <= edits or segment_keys(a, edits) & segment_keys(b, edits)
+        for edits in (0, 1, 2, 3):
+            assert within_edits(a, b, edits) == within_edits(list(a), list(b), edits) == (edit_distance(a, b) <= edits)
+
+
+def test_near_lines_share_a_key():
+    rng = random.Random(6)
+    for _ in range(1500):
+        a = [words(rng.randrange(30), 1) for _ in range(rng.choice([4, 5, 11, 12, 13, 40, 143, 145, 150]))]
+        b = list(a)
+        for _ in range(word_edits(len(a))):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randint(0, 1)] = [words(rng.randrange(30), 1)] * rng.randint(0, 1)
+        if edit_distance(a, b) <= word_edits(min(len(a), len(b))):
+            found = [set(Lines([" ".join(line) + " " * 20]).keys()[2].tolist()) for line in (a, b)]
+            assert found[0] & found[1] or min(len(" ".join(line)) for line in (a, b)) < lines.PER_EDIT
+
+
+def kept_lines_by_hand(rows):
+    """Texts without repeated lines, from comparing every two lines."""
+    placed = [(i, n, line.lower().split()) for i, text in sorted(rows) for n, line in enumerate(text.split("\n")) if line.split()]
+    same = lambda a, b: a == b or (
+        edit_distance(a, b) <= word_edits(min(len(a), len(b)))
+        and edit_distance(" ".join(a), " ".join(b)) <= max(len(" ".join(a)), len(" ".join(b))) // 20
+    )
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(p[2] for p in placed), 2) if abs(len(a) - len(b)) <= 2 and same(a, b)]
+    first = lowest_reachable(range(len(placed)), links)
+    dropped = {placed[k][:2] for k, root in first.items() if k != root}
+    return {(i, "\n".join(line for n, line in enumerate(text.split("\n")) if (i, n) not in dropped)) for i, text in rows}
+
+
+def test_whole_results_equal_those_of_comparing_all_lines(spark):
+    rng = random.Random(9)
+    pool = [words(200 + i, size) for i, size in enumerate([2, 3, 4, 5, 6, 8, 11, 12, 14, 20, 30, 45])]
+    rows = []
+    for i in range(45):
+        text = []
+        for _ in range(4):
+            line = rng.choice(pool)
+            for _ in range(rng.choice([0, 0, 1, 2])):
+                at = rng.randrange(len(line))
+                line = line[:at] + rng.choice(["", "x", "zz", " "]) + line[at + rng.randint(0, 1) :]
+            text.append(rng.choice([line, line.upper(), words(300 + rng.randrange(900), 9), ""]))
+        rows.append((i, "\n".join(text)))
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {(r.doc_id, r.text) for r in got} == kept_lines_by_hand(rows)
+
+
+def test_very_long_lines_and_very_many_lines(spark):
+    long = words(70, 200_000)
+    many = "\n".join(words(1000 + i, 6) for i in range(100_000))
+    rows = [(1, "first " + long + " last"), (2, "other " + long + " end"), (3, many), (4, "before\n" + many + "\nafter")]
+    started = time.monotonic()
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[2] == "" and got[4] == "before\nafter" and got[1] == rows[0][1]
+    assert time.monotonic() - started < 120
 
 
 def test_repeated_lines_stay_only_where_they_first_occur(spark):
