@@ -132,18 +132,18 @@ class Lines:
         return once[(size >= PER_EDIT) & (self.last[once] - self.first[once] >= 4)]
 
     def keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of the searched lines, how many keys each has, and these keys."""
+        """The searched lines, how many keys each has, and these keys."""
         lines = self.searched()
         sizes = self.last[lines] - self.first[lines]
-        nodes, counts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        order, counts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for size in np.unique(sizes).tolist():
             alike = lines[sizes == size]
             start, end, label = segments(size).T
             found = self.words.spans((self.first[alike, None] + start).ravel(), (self.first[alike, None] + end).ravel())
             keys.append((found + np.tile(label.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), len(alike))).view(np.int64))
-            nodes.append(self.node[alike])
+            order.append(alike)
             counts.append(np.full(len(alike), len(label)))
-        return np.concatenate(nodes), np.concatenate(counts), np.concatenate(keys)
+        return np.concatenate(order), np.concatenate(counts), np.concatenate(keys)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Lines]]:
@@ -152,15 +152,16 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Lin
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, lines in _slices(batches):
-        yield pa.record_batch([pa.array(c) for c in (keys[lines.text], lines.number, lines.node)], ["doc_id", "line", "node"])
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, lines in _slices(batches):
-        nodes, counts, keys = lines.keys()
-        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        yield pa.record_batch([pa.array(nodes), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys))], ["node", "keys"])
+    """Every line, with its keys where it is searched."""
+    for docs, lines in _slices(batches):
+        searched, counts, keys = lines.keys()
+        others = np.ones(len(lines.node), bool)
+        others[searched] = False
+        order = np.concatenate([searched, np.flatnonzero(others)])
+        offsets = np.full(len(order) + 1, len(keys), np.int32)
+        offsets[: len(counts)] = np.cumsum(counts) - counts
+        columns = [pa.array(c[order]) for c in (docs[lines.text], lines.number, lines.node)]
+        yield pa.record_batch([*columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys))], ["doc_id", "line", "node", "keys"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,9 +188,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     most, in few words (``word_edits``). The first occurrence is that
     of the lowest document and line. Blank lines are never duplicates.
     """
-    places = materialize(docs.mapInArrow(_places, "doc_id long, line int, node long"), "line-places")
-    keys = materialize(docs.mapInArrow(_keys, "node long, keys array<long>"), "line-keys")
-    members = keys.select(F.explode("keys").alias("bucket"), "node")
+    found = materialize(docs.mapInArrow(_places, "doc_id long, line int, node long, keys array<long>"), "line-places")
+    places, members = found.drop("keys"), found.select(F.explode("keys").alias("bucket"), "node")
     links = link_buckets(members, docs.mapInArrow(_texts, "node long, text string"), _split_lines, same_line)
     same = materialize(connected_components(links), "same-lines")
     places = places.join(same, "node", "left").withColumn("node", F.coalesce("component", "node"))
