@@ -135,6 +135,28 @@ def trip_demand_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
+def pickup_hotspots(trips: DataFrame) -> DataFrame:
+    """Cells of a hundredth of a degree with their pickups and how far the area around exceeds chance.
+
+    ``z_score`` compares the pickups of a cell and its up to eight neighbours with what as
+    many average cells would have (the Getis-Ord statistic): high scores are hot spots. Cells
+    without trips play no part. Each cell is sent to its neighbours, so no cells are joined.
+    """
+    lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
+    known = trips.where(lon.between(-180, 180) & lat.between(-90, 90) & ((lon != 0) | (lat != 0)))
+    # As decimals, because -73.93 times 100 is a little less than -7393 as a double.
+    place = lambda c: F.floor(c.cast("decimal(21,17)") * 100).cast("int")
+    cells = materialize(known.groupBy(place(lon).alias("cell_x"), place(lat).alias("cell_y")).agg(F.count("*").alias("trips")), "pickup-cells")
+    n, mean, spread = cells.agg(F.count("*"), F.avg("trips"), F.stddev_pop("trips")).first()
+    around = F.expr("inline(flatten(transform(array(-1, 0, 1), x -> transform(array(-1, 0, 1), y -> struct(x, y)))))")
+    near = cells.select("*", around).groupBy((F.col("cell_x") + F.col("x")).alias("cell_x"), (F.col("cell_y") + F.col("y")).alias("cell_y")).agg(
+        F.max(F.expr("if(x = 0 and y = 0, trips, null)")).alias("num_of_trips"), F.sum("trips").alias("total"), F.count("*").alias("w")
+    )
+    width = F.try_divide(F.lit(n) * F.col("w") - F.col("w") * F.col("w"), F.lit(n - 1))
+    score = F.try_divide(F.col("total") - F.lit(mean) * F.col("w"), F.lit(spread) * F.sqrt(width))
+    return near.where("num_of_trips is not null").select("cell_x", "cell_y", "num_of_trips", score.alias("z_score"))
+
+
 def trip_documents(messages: DataFrame) -> DataFrame:
     """Every message as a document: offset, arrival time, raw text and a field map.
 
@@ -208,3 +230,8 @@ def fare_by_payment_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per payment type for the ten largest payment type buckets."""
     out = terms_buckets(trip_documents(messages_of(spark, data_dir)), "payment_type", size=10, metric="fare_amount")
     return out.withColumnRenamed("_metric", "avg_fare")
+
+
+def pickup_hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in the city pickups cluster more than chance explains."""
+    return pickup_hotspots(clean_trips(messages_of(spark, data_dir)))

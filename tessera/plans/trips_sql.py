@@ -70,3 +70,15 @@ WHERE key IS NOT NULL GROUP BY key ORDER BY doc_count DESC, key LIMIT 10
 UNIQUE_TRIPS_SQL = CLEAN_TRIPS_SQL.replace("trip_messages", "(SELECT DISTINCT value FROM trip_messages)")
 
 NEW_TRIPS_SQL = CLEAN_TRIPS_SQL.replace("trip_messages", "(SELECT * FROM trip_messages WHERE arrived_at >= TIMESTAMP '2026-03-08')")
+
+PICKUP_HOTSPOTS_SQL = f"""
+WITH cells AS (
+    SELECT CAST(floor(CAST(CAST(pickup_longitude AS VARCHAR) AS DECIMAL(24, 17)) * 100) AS INT) AS cell_x,
+           CAST(floor(CAST(CAST(pickup_latitude AS VARCHAR) AS DECIMAL(24, 17)) * 100) AS INT) AS cell_y, count(*) AS trips
+    FROM ({CLEAN_TRIPS_SQL}) WHERE pickup_longitude BETWEEN -180 AND 180 AND pickup_latitude BETWEEN -90 AND 90
+      AND NOT (pickup_longitude = 0 AND pickup_latitude = 0) GROUP BY ALL),
+     total AS (SELECT count(*) AS n, avg(trips) AS m, stddev_pop(trips) AS s FROM cells),
+     near AS (SELECT c.cell_x, c.cell_y, any_value(c.trips) AS num_of_trips, sum(o.trips) AS t, count(*) AS w
+              FROM cells c JOIN cells o ON abs(c.cell_x - o.cell_x) <= 1 AND abs(c.cell_y - o.cell_y) <= 1 GROUP BY ALL)
+SELECT cell_x, cell_y, num_of_trips, (t - m * w) / nullif(s * sqrt((n * w - w * w) / nullif(n - 1, 0)), 0) AS z_score FROM near, total
+"""

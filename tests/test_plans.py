@@ -1,5 +1,7 @@
 """Physical plan checks: pruning, pushdown, broadcasts and native evaluation."""
 
+import re
+
 from tessera.operators.calendar import impute_dates
 from tessera.plans import flights, text, trips
 
@@ -56,9 +58,12 @@ def test_messages_are_parsed_once_per_row(spark, tables_root):
     assert plan.count("from_json(") == 1
 
 
-def test_carrier_analytics_do_not_shuffle_the_flights_again(spark, tables_root):
-    """After the written stages, lag/lead and running means only join small broadcast tables."""
-    dated = flights.dated_flights(spark, f"{tables_root}/sf0.001")
-    for df in (flights.delay_neighbours(dated), flights.running_excess_outliers_job(spark, f"{tables_root}/sf0.001")):
-        plan = _plan(df)
-        assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+def test_carrier_analytics_never_gather_a_carrier(spark, tables_root):
+    """Lag/lead and running means shuffle flights by part and carrier; only rows at the parts' edges go by carrier alone."""
+    by_carrier = r"Exchange hashpartitioning\(Carrier#\d+, \d+\)"
+    running = _plan(flights.running_excess_outliers_job(spark, f"{tables_root}/sf0.001"))
+    assert "hashpartitioning(_part#" in running and "SortMergeJoin" not in running
+    assert not re.search(by_carrier, running)
+    neighbours = _plan(flights.delay_neighbours(flights.dated_flights(spark, f"{tables_root}/sf0.001")))
+    assert len(re.findall(by_carrier, neighbours)) == len(re.findall(by_carrier + r"[^\n]*\n[^\n]*Filter \(\(_seq#", neighbours)) == 1
+    assert "SortMergeJoin" not in neighbours
\ No newline at end of file

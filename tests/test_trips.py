@@ -169,3 +169,9 @@ def test_each_trip_is_stored_once_across_triggers(spark, tables_root, scratch):
         messages = spark.readStream.schema(trip_streams.MESSAGE_SCHEMA).parquet(f"{scratch}/topic")
         trip_streams.unique_trips(messages, f"{scratch}/trips", f"{scratch}/ckpt")
         assert rows_of(spark.read.parquet(f"{scratch}/trips").collect()) == duckdb_rows(trips_sql.UNIQUE_TRIPS_SQL, path)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pickup_hotspots(spark, tables_root, folder):
+    path = f"{tables_root}/{folder}"
+    assert_matches_sql(trips.pickup_hotspots_job(spark, path), trips_sql.PICKUP_HOTSPOTS_SQL, path)
