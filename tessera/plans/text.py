@@ -13,14 +13,19 @@ Two tokenisations are used, as the jobs require:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import cleaned_words, contains_all, initial, space_pieces, whitespace_tokens
+from tessera.functions.text import WHITESPACE_CLASS, cleaned_words, contains_all, initial, space_pieces, whitespace_tokens
 from tessera.operators.joins import anti_join, bounded_broadcast
+from tessera.operators.ordering import greatest_before
+from tessera.session import materialize
 from tessera.sources.files import read_table
 
 
+CHAPTER_HEADING = f"^{WHITESPACE_CLASS}*CHAPTER [0-9]+\\.{WHITESPACE_CLASS}*$"
+
+
 def lines_of(spark: SparkSession, data_dir: str, table: str = "novel_lines") -> DataFrame:
     return read_table(spark, data_dir, table).select("value")
 
@@ -89,6 +94,28 @@ def all_vowel_words(lines: DataFrame, strict: bool = False) -> DataFrame:
     return word_list(lines).where(contains_all("word", "aeiou", strict))
 
 
+def chapter_keywords(lines: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
+    """The k words that set each chapter apart: frequent in it, and found in few others.
+
+    A chapter begins at the first line and at every heading (``CHAPTER 12.``), and is named by
+    that line's number. Case does not matter. A word's score is its count times the logarithm of all
+    chapters with words over those with this word; ties go by word.
+    """
+    heading = F.col("value").rlike(CHAPTER_HEADING)
+    placed = greatest_before(lines.select("line_no", "value"), [], "line_no", F.when(heading, F.col("line_no")), "_heading")
+    first = lines.agg(F.min("line_no")).scalar()
+    found = placed.where(~heading).select(
+        F.coalesce("_heading", first).alias("chapter_start"), F.explode(cleaned_words("value")).alias("word")
+    )
+    counts = found.groupBy("chapter_start", F.lower("word").alias("word")).agg(F.count("*").alias("count"))
+    counts = materialize(anti_join(counts, stop_words.select(F.lower("value").alias("word")), "word"), "chapter-words")
+    chapters = counts.agg(F.count_distinct("chapter_start")).scalar()
+    spread = counts.groupBy("word").agg(F.count("*").alias("_chapters"))
+    scored = counts.join(spread, "word").withColumn("score", F.col("count") * F.ln(chapters / F.col("_chapters")))
+    best = Window.partitionBy("chapter_start").orderBy(F.col("score").desc(), "word")
+    return scored.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k).select("chapter_start", "word", "count", "score")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -122,3 +149,7 @@ def longest_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_vowel_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_vowel_words(lines_of(spark, data_dir))
+
+
+def chapter_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chapter_keywords(read_table(spark, data_dir, "novel_lines"), read_table(spark, data_dir, "stop_words"))

@@ -52,3 +52,23 @@ SELECT word FROM ({WORD_LIST_SQL})
 WHERE contains(word, 'a') AND contains(word, 'e') AND contains(word, 'i') AND contains(word, 'o')
   AND contains(word, 'u')
 """
+
+CHAPTER_KEYWORDS_SQL = f"""
+WITH marked AS (
+  SELECT line_no, value, regexp_full_match(value, '({WHITESPACE_RUN_SQL})?CHAPTER [0-9]+\\.({WHITESPACE_RUN_SQL})?') AS heading
+  FROM novel_lines
+), chaptered AS (
+  SELECT *, coalesce(max(CASE WHEN heading THEN line_no END) OVER (ORDER BY line_no), min(line_no) OVER ()) AS chapter_start
+  FROM marked
+), counts AS (
+  SELECT chapter_start, word, count(*) AS count FROM (
+    SELECT chapter_start, lower(regexp_replace(tok, '[^\\p{{L}}]', '', 'g')) AS word
+    FROM (SELECT chapter_start, unnest(regexp_split_to_array(value, '{WHITESPACE_RUN_SQL}')) AS tok FROM chaptered WHERE NOT heading)
+  ) WHERE word <> '' AND word NOT IN (SELECT lower(value) FROM stop_words WHERE value IS NOT NULL)
+  GROUP BY ALL
+), scored AS (
+  SELECT *, count * ln((SELECT count(DISTINCT chapter_start) FROM counts) / count(*) OVER (PARTITION BY word)) AS score FROM counts
+)
+SELECT chapter_start, word, count, score FROM scored
+QUALIFY row_number() OVER (PARTITION BY chapter_start ORDER BY score DESC, word) <= 10
+"""

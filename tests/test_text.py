@@ -82,7 +82,7 @@ def test_first_letters_fold_case(spark):
 
 JOBS = [
     "word_count", "total_words", "vocabulary_size", "top_words", "top_content_words", "first_letter_counts",
-    "longest_words", "all_vowel_words",
+    "longest_words", "all_vowel_words", "chapter_keywords"
 ]
 
 
@@ -92,3 +92,14 @@ def test_text_jobs_match_reference_sql(spark, tables_root, folder, name):
     path = f"{tables_root}/{folder}"
     got = assert_matches_sql(getattr(text, f"{name}_job")(spark, path), getattr(text_sql, name.upper() + "_SQL"), path)
     assert got
+
+
+def test_chapter_keywords_on_made_up_lines(spark):
+    lines = ["whale whale Sea", "CHAPTER 1.", "the Whale hunts, hunts", "\u00a0CHAPTER 1. ", "sea SEA", "CHAPTER 2. Home", "CHAPTER 3."]
+    df = spark.createDataFrame(list(enumerate(lines, 10)), "line_no long, value string")
+    got = text.chapter_keywords(df, spark.createDataFrame([("The",), (None,)], "value string"), k=2).collect()
+    chapters = {}
+    for row in sorted(got, key=lambda r: (r.chapter_start, -r.score, r.word)):
+        chapters.setdefault(row.chapter_start, []).append((row.word, row["count"]))
+    # "CHAPTER 2. Home" is a line of the chapter that starts at 13; the last chapter has no words.
+    assert chapters == {10: [("whale", 2), ("sea", 1)], 11: [("hunts", 2), ("whale", 1)], 13: [("chapter", 1), ("home", 1)]}
