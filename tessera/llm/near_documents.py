@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -20,33 +21,51 @@ from tessera.sources import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
-# Sketches per text, and k-mers in each. At a similarity of 0.8 two texts share a sketch
-# of 4 k-mers with probability 0.8 ** 4, so 20 sketches miss a pair once in 40,000.
-SKETCHES, SKETCH_KMERS = 20, 4
+# Sketches per text, and k-mers in each. One changed word breaks five k-mers, so texts that
+# share 0.8 of their words may share only half of their k-mers. They then have a sketch of 3 k-mers in
+# common with probability 0.5 ** 3, and 24 sketches miss one such pair in 25.
+SKETCHES, SKETCH_KMERS = 24, 3
+# Places of a word in an alignment are kept as bits of numbers, each for so many places.
+PLACE_BITS = 2048
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _hash_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    return np.array([zlib.crc32(w.encode()) for w in words], np.int64), np.ones(len(words), np.int64)
+    bare = (w.strip(string.punctuation) or w for w in words)
+    return np.array([zlib.crc32(w.encode()) for w in bare], np.int64), np.ones(len(words), np.int64)
 
 
-class Shingler:
-    """Hashed runs of five lower-case words; a shorter text is one run, an empty one has none."""
+class WordHasher:
+    """Hashes of each text's words in order, whatever their case and the punctuation around them."""
 
     def __init__(self) -> None:
         self._cache = ChunkCache(_hash_words, np.int64)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         values, bounds = encode_texts(texts, lambda t: t.lower().split(), self._cache)
-        words, found = values.astype(np.uint64), []
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            size = min(WORDS, b - a)
-            run = np.zeros(b - a - size + 1 if size else 0, np.uint64)
-            for i in range(size):
-                run = (run ^ words[a + i : a + i + len(run)]) * MIX
-                run ^= run >> np.uint64(29)
-            found.append(run)
-        return found
+        return [values[a:b].astype(np.uint64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def shingles_of(words: np.ndarray) -> np.ndarray:
+    """Hashed runs of five words; a shorter text is one run, an empty one has none."""
+    size = min(WORDS, len(words))
+    run = np.zeros(len(words) - size + 1 if size else 0, np.uint64)
+    for i in range(size):
+        run = (run ^ words[i : i + len(run)]) * MIX
+        run ^= run >> np.uint64(29)
+    return run
+
+
+def label_repeats(values: np.ndarray) -> np.ndarray:
+    """The values, each changed by how often it occurred before, so that all differ."""
+    if not len(values):
+        return values
+    order = np.argsort(values, kind="stable")
+    ranked, place = values[order], np.arange(len(order))
+    first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
+    labelled = np.empty_like(values)
+    labelled[order] = ranked + (place - np.maximum.accumulate(np.where(first, place, 0))).astype(np.uint64) * MIX
+    return labelled
 
 
 def order_sketches(shingles: np.ndarray, sketches: int = SKETCHES, kmers: int = SKETCH_KMERS) -> np.ndarray:
@@ -57,11 +76,7 @@ def order_sketches(shingles: np.ndarray, sketches: int = SKETCHES, kmers: int =
     """
     if not len(shingles):
         return np.zeros(0, np.int64)
-    order = np.argsort(shingles, kind="stable")
-    ranked, place = shingles[order], np.arange(len(order))
-    first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-    labelled = np.empty_like(shingles)
-    labelled[order] = ranked + (place - np.maximum.accumulate(np.where(first, place, 0))).astype(np.uint64) * MIX
+    labelled = label_repeats(shingles)
     labelled = (labelled ^ (labelled >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     seeds = np.random.default_rng(7).integers(1, 2**63, sketches, np.uint64) * np.uint64(2) + np.uint64(1)
     keys, step = [], max(1, 2_000_000 // len(shingles))
@@ -90,52 +105,56 @@ def common_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
     head = int(differ[0]) if len(differ) else short
     differ = np.flatnonzero(a[len(a) - short + head :][::-1] != b[len(b) - short + head :][::-1])
     tail = int(differ[0]) if len(differ) else short - head
-    places: dict[int, int] = {}
+    places: dict[int, dict[int, int]] = {}
     for i, x in enumerate(a[head : len(a) - tail].tolist()):
-        places[x] = places.get(x, 0) | (1 << i)
+        runs, start = places.setdefault(x, {}), i - i % PLACE_BITS
+        runs[start] = runs.get(start, 0) | 1 << (i - start)
     top = 1 << (2 * band)
     full = column = 2 * top - 1
     common = head + tail
     for shift, x in enumerate(b[head : len(b) - tail].tolist(), -band):
-        at = places.get(x)
-        if at:
-            hit = (at >> shift if shift > 0 else at << -shift) & column
-            if hit:
-                column = ((column + hit) | (column - hit)) & full
+        hit = 0
+        for start, bits in places.get(x, {}).items():
+            if start > shift + 2 * band:
+                break
+            hit |= bits << (start - shift) if start > shift else bits >> (shift - start)
+        hit &= column
+        if hit:
+            column = ((column + hit) | (column - hit)) & full
         common += not column & 1
         column = (column >> 1) | top
     return common + (full ^ column).bit_count()
 
 
-Shingled = tuple[np.ndarray, frozenset]
+Prepared = tuple[np.ndarray, frozenset]
 
 
-def shingle_sets() -> Callable[[list[str]], list[Shingled]]:
-    """A function from texts to their shingles, in order and as a set."""
-    shingler = Shingler()
-    return lambda texts: [(s, frozenset(s.tolist())) for s in shingler(texts)]
+def prepare_words() -> Callable[[list[str]], list[Prepared]]:
+    """A function from texts to their words, in order and as a set in which repeats differ."""
+    hasher = WordHasher()
+    return lambda texts: [(words, frozenset(label_repeats(words).tolist())) for words in hasher(texts)]
 
 
-def similar(a: Shingled, b: Shingled, threshold: float = SIMILARITY) -> bool:
-    """Whether the shingles two texts have in common, in order, are that share of all their shingles.
+def similar(a: Prepared, b: Prepared, threshold: float = SIMILARITY) -> bool:
+    """Whether the words two texts have in common, in order, are that share of all their words.
 
-    Shingles that only one text has bound the common ones, so most texts that differ need no alignment.
+    Words that only one text has bound the common ones, so most texts that differ need no alignment.
     """
-    (run_a, set_a), (run_b, set_b) = a, b
-    total, shared = len(run_a) + len(run_b), len(set_a & set_b)
+    (words_a, bag_a), (words_b, bag_b) = a, b
+    total = len(words_a) + len(words_b)
     needed = threshold * total / (1 + threshold) - 1e-9
-    if min(len(run_a) - len(set_a) + shared, len(run_b) - len(set_b) + shared) < needed:
+    if min(len(words_a), len(words_b)) < needed or len(bag_a & bag_b) < needed:
         return False
-    return common_in_order(run_a, run_b, int(total - 2 * needed + 1e-6)) >= needed
+    return common_in_order(words_a, words_b, int(total - 2 * needed + 1e-6)) >= needed
 
 
 def _sketch(key: str, text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        hasher = WordHasher()
         for keys, texts in text_rows(batches, key, text):
-            shingles = shingler(texts)
-            digests = [hashlib.blake2b(s, digest_size=16).digest() for s in shingles]
-            sketches = [order_sketches(s) for s in shingles]
+            words = hasher(texts)
+            digests = [hashlib.blake2b(w, digest_size=16).digest() for w in words]
+            sketches = [order_sketches(shingles_of(w)) for w in words]
             columns = [pa.array(keys, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
             yield pa.record_batch(columns, ["doc_id", "digest", "sketches"])
 
@@ -147,13 +166,13 @@ def group_documents(
 ) -> DataFrame:
     """Rows (doc_id, class_id, kept), one for each key: documents linked by near-duplicate texts.
 
-    Texts are near duplicates if the five-word shingles that they share in the same order
-    make up at least ``threshold`` of all their shingles. A class holds what such links
-    connect and is named by its smallest key, the one document kept. Case and white space
+    Texts are near duplicates if the words that they share in the same order make up at least
+    ``threshold`` of all their words. A class holds what such links connect and is named by its
+    smallest key, the one document kept. Case, white space and punctuation around words
     do not count. Null and empty texts are copies of each other. Rows without a key are
     left out, and rows that share a key count as one document.
 
-    Copies are reduced to one text first. Texts that share a sketch form a bucket, in which
+    Copies are reduced to one text first. Texts that share a sketch of five-word shingles form a bucket, in which
     ``link_buckets`` finds the links.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -163,7 +182,7 @@ def group_documents(
     texts = materialize(texts, "distinct-texts")
     members = texts.select(F.explode("sketches").alias("bucket"), F.col("doc_id").alias("node"))
     bodies = rows.select(F.col("doc_id").alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-    links = link_buckets(members, bodies, shingle_sets, partial(similar, threshold=threshold))
+    links = link_buckets(members, bodies, prepare_words, partial(similar, threshold=threshold))
 
     exact = sketched.join(texts.select("digest", F.col("doc_id").alias("copy_of")), "digest").select("doc_id", "copy_of")
     components = connected_components(links).withColumnRenamed("node", "copy_of")

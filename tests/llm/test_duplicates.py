@@ -13,7 +13,7 @@ from tessera.llm.fingerprints import compare_edited, fingerprint, likeness
 from tessera.llm.licenses import KNOWN_LICENSES, MIT, scan_licenses
 from tessera.llm import lines
 from tessera.llm.lines import Lines, drop_repeated_lines, within_edits, word_edits
-from tessera.llm.near_documents import common_in_order, group_documents, keep_one_of_each
+from tessera.llm.near_documents import common_in_order, group_documents, keep_one_of_each, prepare_words, similar
 from tessera.llm.vectors import link_vectors
 from tests.llm.odd_rows import no_documents, odd_documents, words
 
@@ -45,11 +45,11 @@ def test_edited_copies_share_a_class_and_others_do_not(spark):
         text = words(base, 120).split()
         for copy in range(8):
             edited = list(text)
-            for _ in range(copy % 4):
+            for _ in range(copy % 4 * 2):
                 edited[rng.randrange(len(edited))] = "edited"
             rows.append((base * 100 + copy, " ".join(edited)))
     texts = {i: t.split() for i, t in rows}
-    runs = {i: np.array([hash(tuple(t[k : k + 5])) for k in range(len(t) - 4)]).view(np.uint64) for i, t in texts.items()}
+    runs = {i: np.array([hash(w) for w in t]).view(np.uint64) for i, t in texts.items()}
     links = []
     for a, b in combinations(runs, 2):
         common = common_in_order(runs[a], runs[b], 200)
@@ -61,6 +61,29 @@ def test_edited_copies_share_a_class_and_others_do_not(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in got)
 
 
+def test_most_edited_copies_are_found(spark):
+    """Copies in which one word in 16 is changed, dropped or added; other texts stay alone."""
+    rng, rows = random.Random(5), []
+    for base in range(300):
+        text = words(1000 + base, rng.randint(60, 300)).split()
+        edited = list(text)
+        for at in sorted(rng.sample(range(len(text)), len(text) // 16), reverse=True):
+            edited[at : at + 1] = rng.choice([["changed"], [], [text[at], "added"]])
+        rows += [(base * 2, " ".join(text)), (base * 2 + 1, " ".join(edited).replace(" added", ", Added."))]
+    got = {r.doc_id: r.class_id for r in group_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(got[i] == i - 1 for i in range(1, 600, 2)) >= 0.9 * 300
+    assert all(c in (i, i - i % 2) for i, c in got.items())
+
+
+def test_very_long_texts_that_differ_at_both_ends():
+    text = words(3, 200_000)
+    started = time.monotonic()
+    a, b = prepare_words()(["first " + text + " last", text + " end"])
+    assert similar(a, b)
+    assert not similar(a, prepare_words()([words(4, 200_000)])[0])
+    assert time.monotonic() - started < 60
+
+
 def test_near_documents_of_odd_rows(spark):
     docs = odd_documents(spark)
     classes = {r.doc_id: r.class_id for r in group_documents(docs).collect()}
