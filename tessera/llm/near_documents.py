@@ -38,8 +38,8 @@ def _hash_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 class WordHasher:
     """Hashes of each text's words in order, whatever their case and the punctuation around them."""
 
-    def __init__(self) -> None:
-        self._cache = ChunkCache(_hash_words, np.int64)
+    def __init__(self, known_words: int = 400_000) -> None:
+        self._cache = ChunkCache(_hash_words, np.int64, max_chunks=known_words)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         values, bounds = encode_texts(texts, lambda t: t.lower().split(), self._cache)
@@ -131,7 +131,7 @@ Prepared = tuple[np.ndarray, frozenset]
 
 def prepare_words() -> Callable[[list[str]], list[Prepared]]:
     """A function from texts to their words, in order and as a set in which repeats differ."""
-    hasher = WordHasher()
+    hasher = WordHasher(known_words=20_000)  # texts come one by one, and new words copy all known ones
     return lambda texts: [(words, frozenset(label_repeats(words).tolist())) for words in hasher(texts)]
 
 
