@@ -99,10 +99,12 @@ def encode_texts(
     return values, ends[np.concatenate([[0], np.cumsum(counts)])]
 
 
-def text_rows(batches: Iterable[pa.RecordBatch], key: str, text: str) -> Iterator[tuple[list, list[str]]]:
+def text_rows(
+    batches: Iterable[pa.RecordBatch], key: str, text: str, max_chars: int = SLICE_CHARS
+) -> Iterator[tuple[list, list[str]]]:
     """Keys and texts (null text: empty) of record batches, in slices of bounded size."""
     for batch in batches:
         keys, done = batch.column(key).to_pylist(), 0
-        for part in slices(s.as_py() for s in batch.column(text)):
+        for part in slices((s.as_py() for s in batch.column(text)), max_chars):
             yield keys[done : done + len(part)], part
             done += len(part)

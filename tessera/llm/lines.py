@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.buckets import BROADCAST_IDS, link_buckets
+from tessera.llm.buckets import BROADCAST_IDS, link_shared, shared_keys
 from tessera.llm.chunks import text_rows
 from tessera.llm.components import connected_components
 from tessera.llm.passages import Words
@@ -22,6 +22,8 @@ from tessera.sources import read_table
 # than CHARACTERS only words are compared.
 PER_EDIT, CHARACTERS = 20, 400
 BLOCK = 1_024
+# Characters that are cut into lines at once; each takes many times its size meanwhile.
+SLICE_CHARS = 1_000_000
 
 
 @lru_cache(maxsize=4096)
@@ -100,15 +102,16 @@ def within_edits(a: Sequence, b: Sequence, edits: int) -> bool:
     return bool(reached[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-def same_line(line: tuple[list[str], frozenset[str]], other: tuple[list[str], frozenset[str]]) -> bool:
+def same_line(line: tuple[list[bytes], frozenset[bytes]], other: tuple[list[bytes], frozenset[bytes]]) -> bool:
     """Whether two lines, as their words and the set of these, differ by few enough words and characters."""
     (a, a_set), (b, b_set) = line, other
     if len(a_set) - len(a_set & b_set) > word_edits(min(len(a), len(b))):  # each such word is an edit
         return False
-    long = max(sum(map(len, a)) + len(a), sum(map(len, b)) + len(b)) - 1
     if not within_edits(a, b, word_edits(min(len(a), len(b)))):
         return False
-    return long > CHARACTERS or within_edits(" ".join(a), " ".join(b), long // PER_EDIT)
+    text, other_text = b" ".join(a).decode(), b" ".join(b).decode()
+    long = max(len(text), len(other_text))
+    return long > CHARACTERS or within_edits(text, other_text, long // PER_EDIT)
 
 
 class Lines:
@@ -147,21 +150,22 @@ class Lines:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Lines]]:
-    for keys, texts in text_rows(batches, "doc_id", "text"):
+    for keys, texts in text_rows(batches, "doc_id", "text", SLICE_CHARS):
         yield np.array(keys, np.int64), Lines(texts)
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line, with its keys where it is searched."""
+    """Every line, with its keys (8 bytes each) where it is searched."""
     for docs, lines in _slices(batches):
         searched, counts, keys = lines.keys()
         others = np.ones(len(lines.node), bool)
         others[searched] = False
         order = np.concatenate([searched, np.flatnonzero(others)])
-        offsets = np.full(len(order) + 1, len(keys), np.int32)
-        offsets[: len(counts)] = np.cumsum(counts) - counts
+        offsets = np.full(len(order) + 1, 8 * len(keys), np.int32)
+        offsets[: len(counts)] = 8 * (np.cumsum(counts) - counts)
+        packed = pa.Array.from_buffers(pa.binary(), len(order), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
         columns = [pa.array(c[order]) for c in (docs[lines.text], lines.number, lines.node)]
-        yield pa.record_batch([*columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys))], ["doc_id", "line", "node", "keys"])
+        yield pa.record_batch([*columns, packed], ["doc_id", "line", "node", "keys"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,8 +177,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _split_lines():
-    def split(texts: list[str]) -> list[tuple[list[str], frozenset[str]]]:
-        words = [[w.decode() for w in t.encode().split()] for t in texts]
+    def split(texts: list[str]) -> list[tuple[list[bytes], frozenset[bytes]]]:
+        words = [t.encode().split() for t in texts]
         return [(w, frozenset(w)) for w in words]
 
     return split
@@ -188,9 +192,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     most, in few words (``word_edits``). The first occurrence is that
     of the lowest document and line. Blank lines are never duplicates.
     """
-    found = materialize(docs.mapInArrow(_places, "doc_id long, line int, node long, keys array<long>"), "line-places")
-    places, members = found.drop("keys"), found.select(F.explode("keys").alias("bucket"), "node")
-    links = link_buckets(members, docs.mapInArrow(_texts, "node long, text string"), _split_lines, same_line)
+    found = materialize(docs.mapInArrow(_places, "doc_id long, line int, node long, keys binary"), "line-places")
+    places = found.drop("keys")
+    links = link_shared(shared_keys(found), docs.mapInArrow(_texts, "node long, text string"), _split_lines, same_line)
     same = materialize(connected_components(links), "same-lines")
     places = places.join(same, "node", "left").withColumn("node", F.coalesce("component", "node"))
     first = places.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times"))

@@ -6,12 +6,13 @@ from functools import reduce
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
 from tessera.llm.fingerprints import compare_edited, fingerprint, likeness
 from tessera.llm.licenses import KNOWN_LICENSES, MIT, scan_licenses
-from tessera.llm import lines
+from tessera.llm import buckets, lines
 from tessera.llm.lines import Lines, drop_repeated_lines, within_edits, word_edits
 from tessera.llm.near_documents import common_in_order, group_documents, keep_one_of_each, prepare_words, similar
 from tessera.llm.vectors import link_vectors
@@ -267,3 +268,36 @@ def test_anchors_and_edited_texts_equal_those_made_by_hand(spark):
     for (i, text), (_, following) in zip(falling, falling[1:] + falling[:1]):
         cut = len(text) // 3
         assert edited[i] == hashlib.sha256((text[: len(text) - cut] + following[:cut]).encode()).hexdigest()
+
+
+def bucket_rows(found):
+    """Record batch of one-block buckets: {bucket: [(node, its buckets, text)]}, each text a component of its own."""
+    rows = [(bucket, 0, 0, 0, node, node, own, text) for bucket, members in sorted(found.items()) for node, own, text in members]
+    return pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], buckets.PAIR_OF_BLOCKS + buckets.COMPARED)
+
+
+def test_texts_are_prepared_only_where_they_are_compared():
+    prepared = []
+    prepare = lambda: lambda texts: prepared.extend(texts) or texts
+    pair = [(1, [5, 6, 7], "same"), (2, [5, 6, 7], "same")]
+    run = buckets._compare(prepare, lambda a, b: a == b)
+    batches = run(iter([bucket_rows({5: pair, 6: pair, 7: [*pair, (3, [7], "other")]})]))
+    assert {link for batch in batches for link in zip(*batch.to_pydict().values(), strict=True)} == {(2, 1)}
+    assert prepared == ["same", "same", "same", "same", "other"]
+    prepared.clear()
+    assert sum(batch.num_rows for batch in run(iter([bucket_rows({6: pair, 7: pair})]))) == 0
+    assert prepared == []
+
+
+def test_shared_keys_equal_those_found_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "KEYS_AT_ONCE", 100)
+    rng = random.Random(12)
+    rows = [(rng.randrange(-40, 40), [rng.randrange(-300, 300) for _ in range(rng.choice([0, 1, 6]))]) for _ in range(200)]
+    packed = [(node, bytearray(np.array(keys, np.int64).tobytes())) for node, keys in [*rows, *rows[:20]]]
+    nodes = {}
+    for node, keys in rows:
+        for key in keys:
+            nodes.setdefault(key, set()).add(node)
+    got = buckets.shared_keys(spark.createDataFrame(packed, "node long, keys binary").repartition(4)).collect()
+    assert sorted(map(tuple, got)) == sorted((k, n, min(found)) for k, found in nodes.items() if len(found) > 1 for n in found)
+    assert buckets.shared_keys(spark.createDataFrame([], "node long, keys binary")).count() == 0
