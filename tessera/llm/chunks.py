@@ -8,6 +8,10 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_CHARS = 2_000_000
+# For work that holds many times a slice's own size, such as an object for each word.
+SMALL_SLICE_CHARS = 500_000
+# Most chunks a task remembers while it scores texts.
+KNOWN_CHUNKS = 100_000
 
 
 class _Rows(dict):
@@ -99,6 +103,13 @@ def encode_texts(
     return values, ends[np.concatenate([[0], np.cumsum(counts)])]
 
 
+def score_texts(score: Callable[[list[str]], np.ndarray], batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Scores of Arrow arrays of texts (null: empty); only a small slice of the texts is copied out of Arrow at a time."""
+    for batch in batches:
+        found = [score(part) for part in slices((s.as_py() for s in batch), SMALL_SLICE_CHARS)]
+        yield pa.array(np.concatenate(found) if found else np.zeros(0), pa.float64())
+
+
 def text_rows(
     batches: Iterable[pa.RecordBatch], key: str, text: str, max_chars: int = SLICE_CHARS
 ) -> Iterator[tuple[list, list[str]]]:

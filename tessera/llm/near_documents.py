@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.buckets import link_buckets
-from tessera.llm.chunks import ChunkCache, encode_texts, text_rows
+from tessera.llm.chunks import SMALL_SLICE_CHARS, ChunkCache, encode_texts, text_rows
 from tessera.llm.components import connected_components
 from tessera.session import materialize
 from tessera.sources import read_table
@@ -151,7 +151,7 @@ def similar(a: Prepared, b: Prepared, threshold: float = SIMILARITY) -> bool:
 def _sketch(key: str, text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for keys, texts in text_rows(batches, key, text):
+        for keys, texts in text_rows(batches, key, text, SMALL_SLICE_CHARS):
             words = hasher(texts)
             digests = [hashlib.blake2b(w, digest_size=16).digest() for w in words]
             sketches = [order_sketches(shingles_of(w)) for w in words]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.chunks import text_rows
+from tessera.llm.chunks import SMALL_SLICE_CHARS, text_rows
 from tessera.llm.tokenizer import ByteTokenizer
 from tessera.session import materialize
 from tessera.sources import read_table
@@ -31,7 +31,7 @@ def cut_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteTokenizer(tokenizer_file)
-        for keys, texts in text_rows(batches, key, text):
+        for keys, texts in text_rows(batches, key, text, SMALL_SLICE_CHARS):
             ids, bounds = tokenizer.encode(texts, end_id)
             ids, rows = ids.astype("<u4"), []
             for doc_id, a, b in zip(keys, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.chunks import ChunkCache, encode_texts, slices
+from tessera.llm.chunks import KNOWN_CHUNKS, ChunkCache, encode_texts, score_texts
 from tessera.llm.labelled import held_out, training_sample
 from tessera.sources import read_table
 
@@ -104,12 +105,10 @@ def fit_quality(
 def quality_score(model: QualityModel, text: str = "text") -> Column:
     """Score of a text column from 0 to 1; a null text scores as an empty one."""
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache = ChunkCache(_hash_tokens, np.int64)
-        for batch in batches:
-            found = [model.scores(part, cache) for part in slices(batch)]
-            yield pd.Series(np.concatenate(found) if found else np.zeros(0))
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cache = ChunkCache(_hash_tokens, np.int64, max_chunks=KNOWN_CHUNKS)
+        yield from score_texts(lambda texts: model.scores(texts, cache), batches)
 
     return score(F.col(text))
 

@@ -1,7 +1,11 @@
 import os
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tessera.llm.chunks import score_texts
 from tessera.llm.quality import learn_quality, quality_score, quality_scores_job
 from tessera.llm.toxicity import learn_toxicity, offending_sentences, toxicity_score, toxicity_scores_job
 from tests.llm.odd_rows import no_documents, odd_documents
@@ -34,3 +38,13 @@ def test_offending_sentences_are_located(spark):
     found = offending_sentences(docs, learn_toxicity(docs, labels)).collect()
     assert {r.doc_id for r in found} == set(range(0, 300, 3))
     assert all("glorbnik" in r.sentence and rows[r.doc_id][1][r.start :].startswith(r.sentence) for r in found)
+
+
+def test_scoring_copies_few_texts_at_a_time():
+    texts = pa.array(["a" * 10_000, None] * 3_000)  # 30 MB
+    tracemalloc.start()
+    scores = np.concatenate(list(score_texts(lambda part: np.array([float(len(t)) for t in part]), [texts, texts[:0]])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.tolist() == [10_000.0, 0.0] * 3_000
+    assert peak < 3_000_000
