@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.chunks import KNOWN_CHUNKS, ChunkCache, encode_texts, score_texts
-from tessera.llm.labelled import held_out, training_sample
+from tessera.llm.labelled import fit_in_task, held_out, training_sample
 from tessera.sources import read_table
 
 FEATURES = 1 << 18
@@ -78,7 +78,7 @@ class ToxicityModel:
         return 1 - np.exp(-np.bincount(text, doubt, minlength=len(texts)))
 
 
-def fit_toxicity(sample: pd.DataFrame, epochs: int = 15, batch: int = 250, min_texts: int = 4, l1: float = 0.01) -> ToxicityModel:
+def fit_toxicity(sample: pa.Table, epochs: int = 15, batch: int = 250, min_texts: int = 4, l1: float = 0.01) -> ToxicityModel:
     """Fit by multiple-instance learning: only documents have labels, sentences share them.
 
     The gradient of the noisy-or likelihood credits a toxic label to the sentences that
@@ -87,21 +87,22 @@ def fit_toxicity(sample: pd.DataFrame, epochs: int = 15, batch: int = 250, min_t
     sample, or one class only, every sentence gets the same low score.
     """
     model = ToxicityModel(np.zeros(FEATURES), -6.0)
-    if sample["label"].nunique() < 2:
+    labels = sample["label"].to_numpy().astype(float)
+    if len(set(labels)) < 2:
         return model
-    cache = ChunkCache(_hash_words)
-    texts, labels = sample["text"].tolist(), sample["label"].to_numpy(float)
-    ready = []
-    for i in range(0, len(texts), batch):
-        ready.append((_sentences(texts[i : i + batch], cache), labels[i : i + batch]))
-    seen = np.zeros(FEATURES, np.int64)
-    for (values, sentence, text), _ in ready:
+    cache = ChunkCache(_hash_words, max_chunks=KNOWN_CHUNKS)
+    ready, seen = [], np.zeros(FEATURES, np.int64)
+    for i in range(0, len(labels), batch):
+        values, sentence, text = _sentences(sample["text"].slice(i, batch).to_pylist(), cache)
         seen += np.bincount(np.unique(text[sentence] * FEATURES + values) % FEATURES, minlength=FEATURES)
+        # All batches stay in memory: a sentence's length takes less than its number at each word.
+        ready.append((values, np.bincount(sentence, minlength=len(text)).astype(np.int32), text.astype(np.int32), labels[i : i + batch]))
     known = seen >= min_texts
     rng, squares, bias_square = np.random.default_rng(0), np.full(FEATURES, 1e-2), 1e-2
     for _ in range(epochs):
         for i in rng.permutation(len(ready)):
-            (values, sentence, text), y = ready[i]
+            values, lengths, text, y = ready[i]
+            sentence = np.repeat(np.arange(len(text)), lengths)
             logits = model.sentence_logits(values, sentence, len(text))
             toxic = 1 - np.exp(-np.bincount(text, _softplus(logits), minlength=len(y)))
             pull = (1 - y) - y * (1 - toxic) / np.maximum(toxic, 1e-9)
@@ -145,7 +146,7 @@ def offending_sentences(
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit the model on at most ``sample_rows`` texts whose ``toxic`` label may be learnt."""
-    return fit_toxicity(training_sample(docs, labels, "toxic", sample_rows).toPandas())
+    return fit_in_task(ToxicityModel, fit_toxicity, training_sample(docs, labels, "toxic", sample_rows))
 
 
 def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,20 @@ def test_odd_rows_and_no_labels(spark, learn, score):
     assert no_documents(spark).select(score(learn(no_documents(spark), labels))).count() == 0
 
 
+@pytest.mark.parametrize("learn", [learn_toxicity, learn_quality])
+def test_learning_brings_no_texts_to_the_driver(spark, learn):
+    # 30 MB of made-up texts.
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat(concat('word', id % 7, ' '), 17000) AS text")
+    labels = spark.range(300).selectExpr("id AS doc_id", "int(id % 2) AS toxic", "int(id % 2) AS quality")
+    tracemalloc.start()
+    arrow = pa.total_allocated_bytes()
+    model = learn(docs, labels)
+    peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert model.weights.any() or model.bias
+    assert peak < 20_000_000
+
+
 def test_offending_sentences_are_located(spark):
     # Made-up texts with a made-up insult.
     rows = [(i, f"This is fine number {i}. You are a glorbnik! Bye.{i}" if i % 3 == 0 else f"This is fine number {i}. You are kind! Bye.") for i in range(300)]
