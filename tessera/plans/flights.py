impute_flight_dates: date the extracts before comparing them

Symptom: Dating flights shuffled 210 MB for 0.04 GB of input, because every row of both extracts goes through the comparison.
Evidence: The comparison took 7.25 million rows with seven columns each; two of them, day of month and weekday, only serve to find the date, and rows without a date were dropped only afterwards.
Fix: Each extract gets its dates first, by the small broadcast calendar. The date replaces both day columns in the shuffle, they are read off it again afterwards, and undated rows never reach the shuffle. All analytics of dated flights share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 580 -> 608 s, shuffle 2.10 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 4998 -> 2858 s, shuffle 8.79 -> 9.24 GB, spill 6.12 -> 0.00 GB, read 3.76 -> 4.15 GB, longest task 68 -> 45 s, peak JVM execution memory of a task 885 -> 839 MB; with hot keys, at 1 GB of input CPU 637 -> 603 s, shuffle 2.09 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.casts import integer_part
+from tessera.functions.dates import weekday_number
 from tessera.functions.text import capitalize_first
 from tessera.operators.calendar import impute_dates
 from tessera.operators.joins import role_join
@@ -112,9 +113,20 @@ def reconcile_extracts_job(spark: SparkSession, data_dir: str, out: str | None =
     return both
 
 
-def date_flights(matched: DataFrame, start: str = YEAR_START, end: str = YEAR_END) -> DataFrame:
-    """Matched flights with the latest date in range having their weekday and day of month."""
-    return impute_dates(matched, start, end)
+def date_flights(typed: DataFrame, start: str = YEAR_START, end: str = YEAR_END) -> DataFrame:
+    """Typed flights with the latest date in range having their weekday and day of month."""
+    return impute_dates(typed, start, end)
+
+
+def matched_dated_flights(flights: DataFrame, flights_raw: DataFrame) -> DataFrame:
+    """The distinct flights that both typed extracts hold, with their dates.
+
+    The extracts are dated before they are compared. A date says both the day of month and
+    the weekday, so it stands for them in the shuffle, which flights without a date never reach.
+    """
+    dated = [date_flights(typed).drop("day_of_month", "day_of_week") for typed in (flights, flights_raw)]
+    days = {"day_of_month": F.dayofmonth("flight_date"), "day_of_week": weekday_number("flight_date")}
+    return matched_rows(reconcile(*dated, EXTRACT_LABELS)).withColumns(days).select(*DATED_COLUMNS)
 
 
 def dated_flights(spark: SparkSession, data_dir: str, reused: bool = True) -> DataFrame:
@@ -124,17 +136,14 @@ def dated_flights(spark: SparkSession, data_dir: str, reused: bool = True) -> Da
     summary joined back to every row) the stage is written once to the shared work
     folder; single-pass analytics read it straight from the raw extracts.
     """
-    flights, flights_raw = typed_extracts(spark, data_dir)
-    matched = matched_rows(reconcile(flights, flights_raw, EXTRACT_LABELS))
-    dated = date_flights(matched)
+    dated = matched_dated_flights(*typed_extracts(spark, data_dir))
     return materialize(dated, "dated-flights") if reused else dated
 
 
 def impute_flight_dates_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Date the matched flights and store them as Parquet (overwrite)."""
-    flights, flights_raw = typed_extracts(spark, data_dir)
-    matched = matched_rows(reconcile(flights, flights_raw, EXTRACT_LABELS))
-    return overwrite_parquet(date_flights(matched), out or work_path(spark, "dated-flights"))
+    dated = matched_dated_flights(*typed_extracts(spark, data_dir))
+    return overwrite_parquet(dated, out or work_path(spark, "dated-flights"))
 
 
 # ---------------------------------------------------------------- rankings

@@ -37,6 +37,13 @@ def test_reconciliation_shuffles_once(spark, tables_root):
     assert _plan(df).count("Exchange hashpartitioning") == 1  # planned, before adaptive re-planning
 
 
+def test_flights_are_shuffled_by_their_date_alone(spark, tables_root):
+    """The date stands for the day of month and the weekday, and flights without one drop before the shuffle."""
+    plan = _plan(flights.dated_flights(spark, f"{tables_root}/sf0.001", reused=False))
+    (keys,) = [k for k in re.findall(r"Exchange hashpartitioning\((.*)", plan) if "Carrier#" in k]
+    assert "flight_date#" in keys and "day_of_month#" not in keys and "day_of_week#" not in keys
+
+
 def test_text_and_trip_jobs_stay_native(spark, tables_root):
     path = f"{tables_root}/sf0.001"
     for df in (text.top_content_words_job(spark, path), trips.clean_trips_job(spark, path), text.word_count_job(spark, path)):
