delay_subtotals: mark a flight's extracts in one value, not two

Symptom: Subtotals of delays shuffled 225 MB for 0.04 GB of input, 210 MB of it to find the flights that both extracts hold.
Evidence: In that comparison every row carried two true/false values beside its columns, which take eight bytes each in memory and in the shuffle before it is compressed.
Fix: Reconciliation keeps one number per row that says which extracts hold it. Everything that compares the extracts shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 805 -> 637 s, shuffle 2.15 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 4847 -> 3190 s, shuffle 9.07 -> 9.52 GB, spill 6.12 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 80 -> 56 s, peak JVM execution memory of a task 885 -> 839 MB; with hot keys, at 1 GB of input CPU 763 -> 651 s, shuffle 2.13 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -1,8 +1,8 @@
 """Reconciliation of two extracts of the same dataset.
 
 Intersect and two excepts would shuffle both inputs three times. Instead both sides
-are tagged, unioned and grouped once by every column; the presence flags then say
-whether a distinct row is in both extracts or only in one. Partial aggregation
+are tagged, unioned and grouped once by every column; one number per distinct row then
+says whether it is in both extracts or only in one. Partial aggregation
 collapses repeated rows before the shuffle, so a row repeated a billion times costs
 one record per map task.
 """
@@ -27,15 +27,10 @@ def reconcile(
     (grouping semantics), as with ``intersect`` and ``subtract``.
     """
     cols = a.columns
-    tagged = a.select(*cols, F.lit(True).alias("_in_a"), F.lit(False).alias("_in_b")).unionByName(
-        b.select(*cols, F.lit(False).alias("_in_a"), F.lit(True).alias("_in_b"))
-    )
-    grouped = tagged.groupBy(*cols).agg(F.bool_or("_in_a").alias("_in_a"), F.bool_or("_in_b").alias("_in_b"))
-    label = (
-        F.when(F.col("_in_a") & F.col("_in_b"), F.lit(None).cast("string"))
-        .when(F.col("_in_a"), F.lit(labels[0]))
-        .otherwise(F.lit(labels[1]))
-    )
+    # 1 and 2 name the sides; their bits add up to 3 for a row that both have.
+    tagged = a.select(*cols, F.lit(1).alias("_sides")).unionByName(b.select(*cols, F.lit(2).alias("_sides")))
+    grouped = tagged.groupBy(*cols).agg(F.bit_or("_sides").alias("_sides"))
+    label = F.when(F.col("_sides") == 1, F.lit(labels[0])).when(F.col("_sides") == 2, F.lit(labels[1]))
     return grouped.select(*cols, label.alias(tag))
 
 

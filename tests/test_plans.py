@@ -35,6 +35,7 @@ def test_reconciliation_shuffles_once(spark, tables_root):
     a, b = flights.typed_extracts(spark, f"{tables_root}/sf0.001")
     df = reconcile(a, b)
     assert _plan(df).count("Exchange hashpartitioning") == 1  # planned, before adaptive re-planning
+    assert _plan(df).count("partial_") == 1  # beside its columns, a row carries one value through the shuffle
 
 
 def test_flights_are_shuffled_by_their_date_alone(spark, tables_root):
